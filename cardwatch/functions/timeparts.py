@@ -61,5 +61,5 @@ def ms_to_timestamp_ntz(ms: Column) -> Column:
     """As :func:`ms_to_timestamp`, but as UTC wall-clock time without a zone."""
     ok = ms.isNotNull() & (F.abs(ms) < F.lit(MAX_EPOCH_MS))
     micros = ms.cast("double").cast("bigint") * F.lit(MICROS_PER_MS)
-    wall = F.timestampadd("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    wall = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.when(ok, wall)

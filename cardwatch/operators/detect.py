@@ -83,10 +83,10 @@ def features(tx: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str
     return row_features(assign_windows(tx, cfg, time_col), cfg, order or ARRIVAL_ORDER)
 
 
-def snapshot(tx: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG) -> DataFrame:
+def snapshot(tx: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label valid transactions against the stored history as it stands."""
     rows = attach_baseline(features(tx, cfg), P.baselines(history))
-    return classify(rows, cfg).select(*OUTPUT_COLUMNS)
+    return classify(rows, cfg).select(*OUTPUT_COLUMNS, *keep)
 
 
 # -- point in time -------------------------------------------------------------
@@ -237,6 +237,7 @@ def replay(
     time_col: str = "broker_time",
     order: list[str] | None = None,
     partitions: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Closed-loop detection over a whole topic: each window's baseline is the
     stored history plus the normal rows of all the card's earlier windows.
@@ -284,4 +285,4 @@ def replay(
     folded = prepared.mapInPandas(run, out_schema)
     folded = folded.select(*[F.timestamp_micros(c).alias(c) if c in ts_cols else F.col(c) for c in folded.columns])
     labelled = classify(folded, cfg)
-    return labelled.select(*OUTPUT_COLUMNS, "fold_normal")
+    return labelled.select(*OUTPUT_COLUMNS, *keep, "fold_normal")
