@@ -60,7 +60,6 @@ def unpack_alerts(raw: DataFrame) -> DataFrame:
         & J.is_number_kind(k_amount)
         & J.is_number_kind(k_time)
     )
-    df = df.where(usable)
 
     def num(p: str) -> Column:
         return F.when(J.is_number_kind(_kind(vv, p)), F.try_variant_get(vv, p, "double"))
@@ -76,6 +75,7 @@ def unpack_alerts(raw: DataFrame) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         "broker_time",
+        usable.alias("_usable"),
         F.try_variant_get(vv, "$.anomaly_name", "string").alias("anomaly_name"),
         F.try_variant_get(vv, "$.anomaly", "string").alias("anomaly"),
         integer("$.event.card_id").alias("card_id"),
@@ -86,7 +86,8 @@ def unpack_alerts(raw: DataFrame) -> DataFrame:
         integer("$.count").alias("window_count"),
         amounts.alias("amounts_window"),
     )
-    return one_per_message(out)
+    # Filter after de-duplication so the filter is not pushed below the parse.
+    return one_per_message(out).where(F.col("_usable")).drop("_usable")
 
 
 def is_anomaly() -> Column:
@@ -209,15 +210,16 @@ def parse_counter_messages(raw: DataFrame) -> DataFrame:
     df = raw.select("kafka_partition", "kafka_offset", "broker_time", v.alias("_v"))
     vv = F.col("_v")
     k_data, k_ts = J.kind(vv, "test_data"), J.kind(vv, "event_timestamp")
-    df = df.where(J.is_object(vv) & J.is_integer_kind(k_data) & J.is_number_kind(k_ts))
+    usable = J.is_object(vv) & J.is_integer_kind(k_data) & J.is_number_kind(k_ts)
     out = df.select(
         "kafka_partition",
         "kafka_offset",
         "broker_time",
+        usable.alias("_usable"),
         J.get_long(vv, "test_data").alias("test_data"),
         J.get_double(vv, "event_timestamp").alias("event_timestamp"),
     )
-    return one_per_message(out)
+    return one_per_message(out).where(F.col("_usable")).drop("_usable")
 
 
 def counter_latency(counters: DataFrame) -> DataFrame:

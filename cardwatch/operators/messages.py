@@ -104,19 +104,17 @@ def parse_card_messages(raw: DataFrame) -> DataFrame:
     ``event_time`` is ``transaction_time`` truncated to whole milliseconds.
     Retries of a value at another offset stay separate rows.
     """
-    df = with_status(raw).where(F.col("status") == F.lit(VALID)).select(*PARSED_COLUMNS)
-    return one_per_message(df)
+    # Filtering after the de-duplication keeps the filter from being pushed
+    # below the parse, which would re-parse each value once per condition.
+    df = one_per_message(with_status(raw).select(*PARSED_COLUMNS, "status"))
+    return df.where(F.col("status") == F.lit(VALID)).drop("status")
 
 
 def quarantine_card_messages(raw: DataFrame) -> DataFrame:
     """Messages that cannot be parsed into a complete transaction, with the
     first reason that applies."""
-    df = (
-        with_status(raw)
-        .where(F.col("status") != F.lit(VALID))
-        .select("kafka_partition", "kafka_offset", "broker_time", "value", F.col("status").alias("reason"))
-    )
-    return one_per_message(df)
+    df = with_status(raw).select("kafka_partition", "kafka_offset", "broker_time", "value", F.col("status").alias("reason"))
+    return one_per_message(df).where(F.col("reason") != F.lit(VALID))
 
 
 def split_card_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,14 +136,15 @@ def unknown_key_census(raw: DataFrame) -> DataFrame:
     transactions or not. Key names are kept exactly as written.
     """
     v = J.parse_strict(F.col("value"))
-    objs = raw.select("kafka_partition", "kafka_offset", "broker_time", "value", v.alias("_v")).where(J.is_object(F.col("_v")))
-    keys = objs.select(
+    objs = raw.select(
         "kafka_partition",
         "kafka_offset",
         "broker_time",
-        F.explode(F.array_distinct(F.json_object_keys(F.col("value")))).alias("key_name"),
-    ).where(~F.col("key_name").isin(*TX_FIELDS))
-    keys = keys.dropDuplicates(["kafka_partition", "kafka_offset", "key_name"])
+        J.is_object(v).alias("_obj"),
+        F.array_distinct(F.json_object_keys(F.col("value"))).alias("_keys"),
+    )
+    objs = one_per_message(objs).where(F.col("_obj"))
+    keys = objs.select("broker_time", F.explode("_keys").alias("key_name")).where(~F.col("key_name").isin(*TX_FIELDS))
     return keys.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("broker_time").alias("sample_broker_time"),

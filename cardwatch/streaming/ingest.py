@@ -53,11 +53,12 @@ def ingest_rows(records: DataFrame, watermark_delay: str = "5 seconds") -> DataF
     ``transaction_time`` truncated to whole milliseconds; non-numbers give null.
     """
     v = J.parse_strict(F.col("value"))
-    df = records.select(*MESSAGE_KEY, "value").dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, v.alias("_v"))
+    df = records.select(*MESSAGE_KEY, v.alias("_v"))
     vv = F.col("_v")
     keep = J.is_object(vv) & J.is_present(J.kind(vv, "card_id")) & J.is_present(J.kind(vv, "user_id"))
-    df = df.where(keep)
     rows = df.select(
+        *MESSAGE_KEY,
+        keep.alias("_keep"),
         J.get_string(vv, "card_id").alias("card_id"),
         J.get_string(vv, "user_id").alias("user_id"),
         J.rounded_decimal(vv, "location_1", 10, 6).alias("location_1"),
@@ -66,6 +67,9 @@ def ingest_rows(records: DataFrame, watermark_delay: str = "5 seconds") -> DataF
         J.truncated_int(vv, "card_limit").alias("card_limit"),
         ms_to_timestamp(J.number_value(vv, "transaction_time")).alias("transaction_time"),
     )
+    # Filtering after the de-duplication keeps the filter from being pushed
+    # below the parse, which would re-parse each value once per condition.
+    rows = rows.dropDuplicates(MESSAGE_KEY).where(F.col("_keep")).drop("_keep", *MESSAGE_KEY)
     # Declared like the source table's watermark; no stateful operator reads it.
     return rows.withWatermark("transaction_time", watermark_delay) if records.isStreaming else rows
 
@@ -78,11 +82,12 @@ def processed_events(records: DataFrame) -> DataFrame:
     The column is zone-less wall time, which ``withWatermark`` does not accept;
     as nothing downstream is stateful, no watermark is declared."""
     v = J.parse_strict(F.col("value"))
-    df = records.select(*MESSAGE_KEY, "value").dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, v.alias("_v"))
+    df = records.select(*MESSAGE_KEY, v.alias("_v"))
     vv = F.col("_v")
-    df = df.where(J.is_object(vv))
     rows = df.select(
+        *MESSAGE_KEY,
+        J.is_object(vv).alias("_keep"),
         J.truncated_int(vv, "test_data").alias("test_data"),
         ms_to_timestamp_ntz(J.number_value(vv, "event_timestamp")).alias("event_timestamp"),
     )
-    return rows
+    return rows.dropDuplicates(MESSAGE_KEY).where(F.col("_keep")).drop("_keep", *MESSAGE_KEY)
