@@ -69,16 +69,35 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
+
+
+def spread_messages(df: DataFrame) -> DataFrame:
+    """Hash-partition a topic dump by message key when its scan yields fewer
+    splits than the cluster has cores.
+
+    Parsing JSON is the CPU-heavy step and runs before any shuffle; a dump
+    stored as a few large row groups would otherwise be parsed by a few
+    tasks. Partitioning by the message key also serves the de-duplication of
+    copied records, which then needs no exchange of its own. On a large dump
+    the scan already has more splits than cores and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *MESSAGE_KEY)
+    return df
+
+
 def tx_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "card_tx_messages")
+    return spread_messages(read_table(spark, base_dir, "card_tx_messages"))
 
 
 def alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "alert_messages")
+    return spread_messages(read_table(spark, base_dir, "alert_messages"))
 
 
 def counter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "counter_messages")
+    return spread_messages(read_table(spark, base_dir, "counter_messages"))
 
 
 def card_history(spark: SparkSession, base_dir: str) -> DataFrame:
