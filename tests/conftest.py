@@ -18,8 +18,9 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardwatch-test-"))
+    # A shared folder for checkpoints and job outputs, only when the session names none.
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-test-"))
     yield s
 
 
