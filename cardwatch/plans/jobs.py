@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.config import DEFAULT_CONFIG
+from cardwatch.config import DEFAULT_CONFIG, RULES, label_of
 from cardwatch.operators import alerts as A
 from cardwatch.operators import detect as D
 from cardwatch.operators import inject as I
@@ -383,3 +383,29 @@ def approx_amount_quantiles_by_label(spark: SparkSession, base_dir: str) -> Data
 def counter_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per minute: connectivity-check messages and delivery latency."""
     return A.counter_latency(A.parse_counter_messages(TB.counter_messages(spark, base_dir)))
+
+
+# -- rule diagnostics ---------------------------------------------------------------------------
+
+
+def rule_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rule (snapshot mode): transactions its flag holds for, transactions
+    labelled with it, and those it lost to a higher-priority rule — how much
+    each rule is masked by the priority order."""
+    labelled = detect_snapshot(spark, base_dir)
+    stack = F.explode(
+        F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("hit"), (F.col("anomaly_name") == F.lit(label_of(r))).alias("won")) for r in RULES])
+    )
+    per = labelled.select(stack.alias("s")).select("s.*")
+    return per.groupBy("rule").agg(
+        F.count_if("hit").alias("flagged"),
+        F.count_if("won").alias("labelled"),
+        F.count_if(F.col("hit") & ~F.col("won")).alias("masked"),
+    )
+
+
+def window_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of card windows (10-second arrival windows) and transactions per
+    window size — the shape of bursts and the weight of hot cards."""
+    sizes = W.assign_windows(valid_messages(spark, base_dir)).groupBy(*W.WINDOW_KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    return sizes.groupBy("n").agg(F.count(F.lit(1)).alias("windows"), F.sum("n").alias("transactions"))
