@@ -143,7 +143,6 @@ def prefix_profiles(rows: DataFrame, cfg: DetectorConfig) -> DataFrame:
     def when_n(c: str) -> Column:
         return F.when(F.col("_n"), F.col(c))
 
-    latest = F.struct(F.col("time_u_row").alias("t"), F.col("card_limit").alias("l"))
     per_window = u.groupBy("card_id", "_day", "window_start").agg(
         F.count_if("_n").alias("normal_rows"),
         F.sum(when_n("amount_u")).alias("amount_c"),
@@ -154,7 +153,7 @@ def prefix_profiles(rows: DataFrame, cfg: DetectorConfig) -> DataFrame:
         F.count(when_n("loc2_u_row")).alias("loc2_rows"),
         F.min(when_n("time_u_row")).alias("min_time_u"),
         F.max(when_n("time_u_row")).alias("max_time_u"),
-        F.max(F.when(F.col("_n"), latest)).alias("last"),
+        F.max_by(when_n("card_limit"), when_n("time_u_row")).alias("last_l"),
     )
     sums = ["normal_rows", "amount_c", "amount_rows", "loc1_u", "loc1_rows", "loc2_u", "loc2_rows"]
 
@@ -162,14 +161,14 @@ def prefix_profiles(rows: DataFrame, cfg: DetectorConfig) -> DataFrame:
         return [F.sum(c).over(frame).alias(prefix + c) for c in sums] + [
             F.min("min_time_u").over(frame).alias(prefix + "min_time_u"),
             F.max("max_time_u").over(frame).alias(prefix + "max_time_u"),
-            F.max("last").over(frame).alias(prefix + "last"),
+            F.max_by("last_l", "max_time_u").over(frame).alias(prefix + "last_l"),
         ]
 
     per_day = per_window.groupBy("card_id", "_day").agg(
         *[F.sum(c).alias(c) for c in sums],
         F.min("min_time_u").alias("min_time_u"),
         F.max("max_time_u").alias("max_time_u"),
-        F.max("last").alias("last"),
+        F.max_by("last_l", "max_time_u").alias("last_l"),
     )
     days_before = Window.partitionBy("card_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     day_prefix = per_day.select("card_id", "_day", *merged(days_before, "d_"))
@@ -180,7 +179,8 @@ def prefix_profiles(rows: DataFrame, cfg: DetectorConfig) -> DataFrame:
     def add(c: str) -> Column:
         return F.coalesce(F.col("d_" + c), F.lit(0)) + F.coalesce(F.col("w_" + c), F.lit(0))
 
-    last = F.greatest(F.col("d_last"), F.col("w_last"))
+    later_day_part = F.col("w_max_time_u").isNotNull() & (F.col("d_max_time_u").isNull() | (F.col("w_max_time_u") >= F.col("d_max_time_u")))
+    last = F.when(later_day_part, F.col("w_last_l")).otherwise(F.col("d_last_l"))
     return j.select(
         "card_id",
         "window_start",
@@ -188,7 +188,7 @@ def prefix_profiles(rows: DataFrame, cfg: DetectorConfig) -> DataFrame:
         F.least(F.col("d_min_time_u"), F.col("w_min_time_u")).alias("min_time_u"),
         F.greatest(F.col("d_max_time_u"), F.col("w_max_time_u")).alias("max_time_u"),
         add("normal_rows").alias("time_rows"),
-        last.getField("l").alias("last_limit"),
+        last.alias("last_limit"),
     )
 
 
@@ -272,10 +272,12 @@ def replay(
     prepared = prepared.withColumnsRenamed(
         {"a_location_1": "a_loc1", "a_location_1_ok": "a_loc1_ok", "a_location_2": "a_loc2", "a_location_2_ok": "a_loc2_ok", "a_transaction_time": "a_time", "a_transaction_time_ok": "a_time_ok"}
     )
+    # Rows reach the fold sorted by card, window and arrival: the order the
+    # window functions already produced, so this sort adds no work.
+    prepared = prepared.sortWithinPartitions("card_id", "window_start", *order)
     # Timestamps travel as epoch microseconds through the Python fold.
     ts_cols = [f.name for f in prepared.schema.fields if isinstance(f.dataType, T.TimestampType)]
     prepared = prepared.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c) for c in prepared.columns])
-    prepared = prepared.sortWithinPartitions("card_id", "window_us", "position")
     fields = [T.StructField(f.name, f.dataType, True) for f in prepared.schema.fields]
     out_schema = T.StructType(fields + fold_mod.OUTPUT_FIELDS)
 

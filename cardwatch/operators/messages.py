@@ -106,8 +106,9 @@ def parse_card_messages(raw: DataFrame) -> DataFrame:
     """
     # Filtering after the de-duplication keeps the filter from being pushed
     # below the parse, which would re-parse each value once per condition.
-    df = one_per_message(with_status(raw).select(*PARSED_COLUMNS, "status"))
-    return df.where(F.col("status") == F.lit(VALID)).drop("status")
+    valid = (F.col("status") == F.lit(VALID)).alias("_valid")
+    df = one_per_message(with_status(raw).select(*PARSED_COLUMNS, valid))
+    return df.where(F.col("_valid")).drop("_valid")
 
 
 def quarantine_card_messages(raw: DataFrame) -> DataFrame:

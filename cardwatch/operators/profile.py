@@ -77,14 +77,20 @@ def with_units(rows: DataFrame) -> DataFrame:
     )
 
 
+# A row without a time counts as the latest; it sorts above every real time.
+LATEST_NULL_TIME = 2**63 - 1
+
+
 def _latest_key() -> Column:
-    # A row without a time counts as the latest; among timed rows the greatest time wins.
-    return F.struct(F.col("transaction_time").isNull().alias("n"), F.col("time_u_row").alias("t"))
+    return F.coalesce(F.col("time_u_row"), F.lit(LATEST_NULL_TIME))
 
 
 def profile_aggs() -> list[Column]:
-    """Aggregate expressions that build profile parts from ``with_units`` rows."""
-    last = F.max_by(F.struct(_latest_key().alias("k"), F.col("card_limit").alias("l")), _latest_key())
+    """Aggregate expressions that build profile parts from ``with_units`` rows.
+
+    Every buffer is fixed-width (longs, ints, booleans), so Spark plans a
+    hash aggregate with partial aggregation before the shuffle.
+    """
     return [
         F.count(F.lit(1)).alias("normal_rows"),
         F.sum("amount_u").alias("amount_c"),
@@ -96,17 +102,14 @@ def profile_aggs() -> list[Column]:
         F.min("time_u_row").alias("min_time_u"),
         F.max("time_u_row").alias("max_time_u"),
         F.count("time_u_row").alias("time_rows"),
-        last.alias("_last"),
+        F.max(F.col("transaction_time").isNull()).alias("last_null_time"),
+        F.max("time_u_row").alias("last_time_u"),
+        F.max_by(F.col("card_limit"), _latest_key()).alias("last_limit"),
     ]
 
 
 def _finish_parts(g: DataFrame) -> DataFrame:
-    return g.select(
-        *[c for c in g.columns if c != "_last"],
-        F.col("_last.k.n").alias("last_null_time"),
-        F.col("_last.k.t").alias("last_time_u"),
-        F.col("_last.l").alias("last_limit"),
-    )
+    return g
 
 
 def profile_parts(history: DataFrame) -> DataFrame:
@@ -163,14 +166,16 @@ def card_profile(history: DataFrame) -> DataFrame:
 def latest_limit(history: DataFrame) -> DataFrame:
     """Each card's limit on its most recent normal row (a row without a time
     counts as the most recent; a null limit gives 0) and that row's time."""
-    n = normal_history(history)
-    key = F.struct(F.col("transaction_time").isNull().alias("n"), F.col("transaction_time").alias("t"))
-    last = F.max_by(F.struct(F.col("transaction_time").alias("t"), F.col("card_limit").alias("l")), key)
-    g = n.groupBy("card_id").agg(last.alias("_last"))
+    n = with_units(normal_history(history))
+    g = n.groupBy("card_id").agg(
+        F.max(F.col("transaction_time").isNull()).alias("_null_latest"),
+        F.max("transaction_time").alias("_max_time"),
+        F.max_by(F.col("card_limit"), _latest_key()).alias("_limit"),
+    )
     return g.select(
         "card_id",
-        F.col("_last.t").alias("last_time"),
-        F.coalesce(F.col("_last.l"), F.lit(0)).alias("last_limit"),
+        F.when(~F.col("_null_latest"), F.col("_max_time")).alias("last_time"),
+        F.coalesce(F.col("_limit"), F.lit(0)).alias("last_limit"),
     )
 
 
@@ -243,7 +248,6 @@ def baseline_as_of(history: DataFrame) -> DataFrame:
     timed = with_units(history.where(F.col("transaction_time").isNotNull()))
     timed = timed.withColumn("day", utc_day_of_epoch_ms(F.col("transaction_time")))
     is_n = F.coalesce(F.col("anomaly_flag") == F.lit(NORMAL_FLAG), F.lit(False))
-    latest = F.struct(F.col("time_u_row").alias("t"), F.col("card_limit").alias("l"))
     daily = timed.groupBy("card_id", "day").agg(
         F.count_if(is_n).alias("d_rows"),
         F.sum(F.when(is_n, F.col("amount_u"))).alias("d_amount_c"),
@@ -254,7 +258,7 @@ def baseline_as_of(history: DataFrame) -> DataFrame:
         F.count(F.when(is_n, F.col("loc2_u_row"))).alias("d_loc2_rows"),
         F.min(F.when(is_n, F.col("time_u_row"))).alias("d_min_t"),
         F.max(F.when(is_n, F.col("time_u_row"))).alias("d_max_t"),
-        F.max(F.when(is_n, latest)).alias("d_last"),
+        F.max_by(F.when(is_n, F.col("card_limit")), F.when(is_n, F.col("time_u_row"))).alias("d_last_l"),
     )
     before = Window.partitionBy("card_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     acc = daily.select(
@@ -269,9 +273,9 @@ def baseline_as_of(history: DataFrame) -> DataFrame:
         F.coalesce(F.sum("d_loc2_rows").over(before), F.lit(0)).alias("loc2_rows"),
         F.min("d_min_t").over(before).alias("min_time_u"),
         F.max("d_max_t").over(before).alias("max_time_u"),
-        F.max("d_last").over(before).alias("_last"),
+        F.max_by("d_last_l", "d_max_t").over(before).alias("last_limit"),
     )
-    acc = acc.withColumn("time_rows", F.col("normal_rows")).withColumn("last_limit", F.col("_last.l"))
+    acc = acc.withColumn("time_rows", F.col("normal_rows"))
     return acc.select("card_id", "day", F.col("normal_rows").cast("bigint").alias("normal_rows"), *baseline_columns())
 
 

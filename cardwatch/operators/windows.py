@@ -101,7 +101,10 @@ def row_features(windowed: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, orde
     amount, limit = F.col("amount"), F.col("card_limit")
     same_amount = Window.partitionBy(*WINDOW_KEY, "amount")
 
-    step1 = windowed.select(
+    # The same-amount count has its own partition spec; computing it first
+    # lets every arrival-ordered window share one sort.
+    step0 = windowed.select("*", F.count(F.lit(1)).over(same_amount).cast("int").alias("same_count"))
+    step1 = step0.select(
         "*",
         F.row_number().over(w).cast("int").alias("position"),
         F.count(F.lit(1)).over(whole).cast("int").alias("n"),
@@ -109,7 +112,6 @@ def row_features(windowed: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, orde
         F.last("transaction_time").over(whole).alias("_last_t"),
         F.count_if(is_micro(amount, cfg)).over(whole).cast("int").alias("micro_count"),
         F.count_if(is_round(amount, cfg)).over(whole).cast("int").alias("round_count"),
-        F.count(F.lit(1)).over(same_amount).cast("int").alias("same_count"),
         (F.col("location_1") - F.lag("location_1").over(w)).alias("_d1"),
         (F.col("location_2") - F.lag("location_2").over(w)).alias("_d2"),
         F.max(amount).over(so_far).alias("run_max_amount"),
