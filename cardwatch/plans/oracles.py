@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""SQL oracles (DuckDB dialect) for jobs whose result plain SQL can state.
 
 Each constant computes the same rows as the job of the same name in
 :mod:`cardwatch.plans.jobs`, over tables registered as views under their

@@ -1,4 +1,4 @@
-"""History jobs against reference SQL in DuckDB, and their laws."""
+"""History jobs against their SQL oracles in DuckDB, and their laws."""
 
 import math
 import os
@@ -38,7 +38,7 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, odd_dir, name):
+def test_matches_sql_oracle(spark, odd_dir, name):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW card_history AS SELECT * FROM read_parquet('{os.path.join(odd_dir, 'card_history.parquet')}')")
     expected = _rows(con.execute(CASES[name]).fetchall())
