@@ -25,7 +25,8 @@ from cardwatch.config import DEFAULT_CONFIG, DetectorConfig
 from cardwatch.operators import fold as fold_mod
 from cardwatch.operators import profile as P
 from cardwatch.operators.rules import classify
-from cardwatch.operators.windows import ARRIVAL_ORDER, assign_windows, row_features
+from cardwatch.operators.messages import unique_valid
+from cardwatch.operators.windows import ARRIVAL_ORDER, assign_windows, row_features, windowed_messages
 
 BASELINE_FREE = ["freq", "limit", "micro", "card_copy", "rounded", "identical"]
 
@@ -83,12 +84,26 @@ def features(tx: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str
     return row_features(assign_windows(tx, cfg, time_col), cfg, order or ARRIVAL_ORDER)
 
 
+def features_of_topic(raw: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str = "broker_time") -> DataFrame:
+    """Raw topic records -> windowed valid rows with every baseline-free rule
+    input, with one exchange on ``(card_id, window_start)`` for both the
+    de-duplication and the window functions."""
+    return row_features(windowed_messages(raw, cfg, time_col), cfg, ARRIVAL_ORDER)
+
+
 def snapshot(tx: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label valid transactions against the stored history as it stands."""
     rows = attach_baseline(features(tx, cfg), P.baselines(history))
     return classify(rows, cfg).select(*OUTPUT_COLUMNS, *keep)
 
 
+def snapshot_of_topic(raw: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`snapshot` straight from raw topic records (one exchange for
+    de-duplication and windows)."""
+    rows = attach_baseline(features_of_topic(raw, cfg), P.baselines(history))
+    return classify(rows, cfg).select(*OUTPUT_COLUMNS)
+
+
 # -- point in time -------------------------------------------------------------
 
 HISTORY_ORDER = ["transaction_time", "amount", "location_1", "location_2", "card_limit", "user_id", "anomaly_flag"]
@@ -242,6 +257,8 @@ def replay(
     """Closed-loop detection over a whole topic: each window's baseline is the
     stored history plus the normal rows of all the card's earlier windows.
     Pass an empty history (``history.where("false")``) to start cold.
+    ``tx`` is either valid unique messages or ``messages.parsed_rows`` output,
+    whose copies are then collapsed after the exchange by card.
 
     One hash exchange on ``card_id`` serves the seed join, the window features
     (a finer partitioning key) and the fold, which needs every row of a card
@@ -250,6 +267,9 @@ def replay(
     order = order or ARRIVAL_ORDER
     seed = seed_parts(history)
     by_card = tx.repartition(partitions, "card_id") if partitions else tx.repartition("card_id")
+    if "_valid" in tx.columns:
+        # raw parsed records: collapse copies inside the card partitioning
+        by_card = unique_valid(by_card, ("card_id",))
     rows = by_card.join(seed, "card_id", "left")
     seed_fill = [
         F.coalesce(F.col(c), F.lit(False if c in ("s_has_last", "s_last_null_time") else 0)).alias(c) for c in fold_mod.SEED_COLUMNS

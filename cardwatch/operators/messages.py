@@ -98,17 +98,34 @@ def with_status(raw: DataFrame) -> DataFrame:
     return df.withColumn("event_time", ms_to_timestamp(F.col("transaction_time")))
 
 
+def parsed_rows(raw: DataFrame) -> DataFrame:
+    """Every record with its typed fields and a ``_valid`` flag, before copies
+    are collapsed. Pair with :func:`unique_valid`."""
+    valid = (F.col("status") == F.lit(VALID)).alias("_valid")
+    return with_status(raw).select(*PARSED_COLUMNS, valid)
+
+
+def unique_valid(rows: DataFrame, partition_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per valid message from :func:`parsed_rows` output.
+
+    Copies of a record agree on every column, so when ``rows`` is already
+    partitioned by columns such as the card (and window), passing them as
+    ``partition_keys`` collapses copies inside that partitioning without an
+    exchange of its own. The validity filter comes after the de-duplication
+    so that it is not pushed below the parse, which would re-parse each value
+    once per condition.
+    """
+    df = rows.dropDuplicates([*partition_keys, *MESSAGE_KEY])
+    return df.where(F.col("_valid")).drop("_valid")
+
+
 def parse_card_messages(raw: DataFrame) -> DataFrame:
     """Valid transaction messages as typed rows, one per message.
 
     ``event_time`` is ``transaction_time`` truncated to whole milliseconds.
     Retries of a value at another offset stay separate rows.
     """
-    # Filtering after the de-duplication keeps the filter from being pushed
-    # below the parse, which would re-parse each value once per condition.
-    valid = (F.col("status") == F.lit(VALID)).alias("_valid")
-    df = one_per_message(with_status(raw).select(*PARSED_COLUMNS, valid))
-    return df.where(F.col("_valid")).drop("_valid")
+    return unique_valid(parsed_rows(raw))
 
 
 def quarantine_card_messages(raw: DataFrame) -> DataFrame:

@@ -37,6 +37,26 @@ def assign_windows(tx: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col
     )
 
 
+def _windowed(tx: DataFrame, cfg: DetectorConfig) -> DataFrame:
+    """Rows with windows: as given when they already carry ``window_start``
+    (keeping their partitioning), else windowed on arrival time."""
+    return tx if "window_start" in tx.columns else assign_windows(tx, cfg)
+
+
+def windowed_messages(raw: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str = "broker_time") -> DataFrame:
+    """Valid messages of a topic, windowed and hash-partitioned by
+    ``(card_id, window_start)``, one row per message.
+
+    Copies of a record share card and window, so they are collapsed inside
+    the partitioning that every window function needs anyway: the topic is
+    shuffled once, not once for de-duplication and again for windows.
+    """
+    from cardwatch.operators.messages import parsed_rows, unique_valid
+
+    rows = assign_windows(parsed_rows(raw), cfg, time_col).repartition(*WINDOW_KEY)
+    return unique_valid(rows, tuple(WINDOW_KEY))
+
+
 def _w(order: list[str]) -> Window:
     return Window.partitionBy(*WINDOW_KEY).orderBy(*order)
 
@@ -52,7 +72,7 @@ def _so_far(order: list[str]) -> Window:
 def window_assignment(tx: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, order: list[str] | None = None) -> DataFrame:
     """Each transaction with its window, 1-based arrival position and window size."""
     order = order or ARRIVAL_ORDER
-    df = assign_windows(tx, cfg)
+    df = _windowed(tx, cfg)
     return df.select(
         "*",
         F.row_number().over(_w(order)).alias("position"),
@@ -65,7 +85,7 @@ def window_deltas(tx: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, order: li
     ``dt`` (ms), ``d1`` (latitude), ``d2`` (longitude), current minus previous."""
     order = order or ARRIVAL_ORDER
     w = _w(order)
-    df = assign_windows(tx, cfg)
+    df = _windowed(tx, cfg)
     df = df.select(
         "*",
         (F.col("transaction_time") - F.lag("transaction_time").over(w)).alias("dt"),
@@ -154,7 +174,7 @@ def window_features(tx: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, order:
     """
     order = order or ARRIVAL_ORDER
     w = _w(order)
-    df = assign_windows(tx, cfg)
+    df = _windowed(tx, cfg)
     arrival = F.struct(*[F.col(c) for c in order])
     df = df.select(
         "card_id",

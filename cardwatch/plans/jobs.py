@@ -80,18 +80,18 @@ def approx_active_cards_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid message's 10-second arrival window and position."""
-    df = W.window_assignment(valid_messages(spark, base_dir))
+    df = W.window_assignment(W.windowed_messages(TB.tx_messages(spark, base_dir)))
     return df.select("kafka_partition", "kafka_offset", "card_id", "window_start", "window_end", F.col("position").cast("int"), "n")
 
 
 def window_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per card window: the statistics the rules use."""
-    return W.window_features(valid_messages(spark, base_dir))
+    return W.window_features(W.windowed_messages(TB.tx_messages(spark, base_dir)))
 
 
 def window_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Differences to the previous transaction of the same window."""
-    df = W.window_deltas(valid_messages(spark, base_dir))
+    df = W.window_deltas(W.windowed_messages(TB.tx_messages(spark, base_dir)))
     return df.select("kafka_partition", "kafka_offset", "card_id", "window_start", "dt", "d1", "d2")
 
 
@@ -104,7 +104,7 @@ def busiest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _rule(spark: SparkSession, base_dir: str, rule: str) -> DataFrame:
-    rows = D.features(valid_messages(spark, base_dir))
+    rows = D.features_of_topic(TB.tx_messages(spark, base_dir))
     if rule in ("limit_change", "close_to_limit", "geo", "value"):
         rows = D.attach_baseline(rows, P.baselines(history(spark, base_dir)))
         rows = R.with_rule_flags(rows)
@@ -246,12 +246,12 @@ def profile_upsert(spark: SparkSession, base_dir: str, split_ms: int = PROFILE_S
 
 def detect_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label every valid message against the stored history as it stands."""
-    return D.snapshot(valid_messages(spark, base_dir), history(spark, base_dir))
+    return D.snapshot_of_topic(TB.tx_messages(spark, base_dir), history(spark, base_dir))
 
 
 def detect_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed-loop replay over the whole topic, seeded by the stored history."""
-    return D.replay(valid_messages(spark, base_dir), history(spark, base_dir))
+    return D.replay(M.parsed_rows(TB.tx_messages(spark, base_dir)), history(spark, base_dir))
 
 
 def detect_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,9 +260,8 @@ def detect_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _labelled_with_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    tx = valid_messages(spark, base_dir)
-    labelled = D.snapshot(tx, history(spark, base_dir))
-    amounts = W.window_amounts(W.assign_windows(tx, DEFAULT_CONFIG))
+    labelled = detect_snapshot(spark, base_dir)
+    amounts = W.window_amounts(labelled)
     return PB.with_amounts_window(labelled, amounts)
 
 
