@@ -84,11 +84,11 @@ def features(tx: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str
     return row_features(assign_windows(tx, cfg, time_col), cfg, order or ARRIVAL_ORDER)
 
 
-def features_of_topic(raw: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str = "broker_time") -> DataFrame:
+def features_of_topic(raw: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str = "broker_time", keep_value: bool = False) -> DataFrame:
     """Raw topic records -> windowed valid rows with every baseline-free rule
     input, with one exchange on ``(card_id, window_start)`` for both the
     de-duplication and the window functions."""
-    return row_features(windowed_messages(raw, cfg, time_col), cfg, ARRIVAL_ORDER)
+    return row_features(windowed_messages(raw, cfg, time_col, keep_value), cfg, ARRIVAL_ORDER)
 
 
 def snapshot(tx: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -97,11 +97,12 @@ def snapshot(tx: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CO
     return classify(rows, cfg).select(*OUTPUT_COLUMNS, *keep)
 
 
-def snapshot_of_topic(raw: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG) -> DataFrame:
+def snapshot_of_topic(raw: DataFrame, history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, keep_value: bool = False) -> DataFrame:
     """:func:`snapshot` straight from raw topic records (one exchange for
-    de-duplication and windows)."""
-    rows = attach_baseline(features_of_topic(raw, cfg), P.baselines(history))
-    return classify(rows, cfg).select(*OUTPUT_COLUMNS)
+    de-duplication and windows); ``keep_value`` keeps the raw JSON text as
+    ``raw_value``."""
+    rows = attach_baseline(features_of_topic(raw, cfg, keep_value=keep_value), P.baselines(history))
+    return classify(rows, cfg).select(*OUTPUT_COLUMNS, *(["raw_value"] if keep_value else []))
 
 
 # -- point in time -------------------------------------------------------------

@@ -98,11 +98,13 @@ def with_status(raw: DataFrame) -> DataFrame:
     return df.withColumn("event_time", ms_to_timestamp(F.col("transaction_time")))
 
 
-def parsed_rows(raw: DataFrame) -> DataFrame:
+def parsed_rows(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every record with its typed fields and a ``_valid`` flag, before copies
-    are collapsed. Pair with :func:`unique_valid`."""
+    are collapsed. Pair with :func:`unique_valid`. ``keep_value`` keeps the
+    raw JSON text as ``raw_value`` (e.g. to publish the whole incoming event)."""
     valid = (F.col("status") == F.lit(VALID)).alias("_valid")
-    return with_status(raw).select(*PARSED_COLUMNS, valid)
+    raw_value = [F.col("value").alias("raw_value")] if keep_value else []
+    return with_status(raw).select(*PARSED_COLUMNS, *raw_value, valid)
 
 
 def unique_valid(rows: DataFrame, partition_keys: tuple[str, ...] = ()) -> DataFrame:

@@ -43,7 +43,7 @@ def _windowed(tx: DataFrame, cfg: DetectorConfig) -> DataFrame:
     return tx if "window_start" in tx.columns else assign_windows(tx, cfg)
 
 
-def windowed_messages(raw: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str = "broker_time") -> DataFrame:
+def windowed_messages(raw: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time_col: str = "broker_time", keep_value: bool = False) -> DataFrame:
     """Valid messages of a topic, windowed and hash-partitioned by
     ``(card_id, window_start)``, one row per message.
 
@@ -53,7 +53,7 @@ def windowed_messages(raw: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG, time
     """
     from cardwatch.operators.messages import parsed_rows, unique_valid
 
-    rows = assign_windows(parsed_rows(raw), cfg, time_col).repartition(*WINDOW_KEY)
+    rows = assign_windows(parsed_rows(raw, keep_value), cfg, time_col).repartition(*WINDOW_KEY)
     return unique_valid(rows, tuple(WINDOW_KEY))
 
 

@@ -259,15 +259,12 @@ def detect_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.point_in_time(history(spark, base_dir))
 
 
-def _labelled_with_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    labelled = detect_snapshot(spark, base_dir)
-    amounts = W.window_amounts(labelled)
-    return PB.with_amounts_window(labelled, amounts)
-
-
 def alert_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each labelled message serialised as its alert JSON."""
-    return PB.alert_envelope(_labelled_with_amounts(spark, base_dir))
+    """Each labelled message serialised as its alert JSON; the event is the
+    whole incoming object, unknown keys included."""
+    labelled = D.snapshot_of_topic(TB.tx_messages(spark, base_dir), history(spark, base_dir), keep_value=True)
+    with_amounts = PB.with_amounts_window(labelled, W.window_amounts(labelled))
+    return PB.alert_envelope(with_amounts, event=F.parse_json(F.col("raw_value")))
 
 
 def window_label_summary(spark: SparkSession, base_dir: str) -> DataFrame:
