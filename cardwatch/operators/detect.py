@@ -246,6 +246,55 @@ def seed_parts(history: DataFrame) -> DataFrame:
     )
 
 
+def _fold_inputs(feats: DataFrame) -> DataFrame:
+    """Window-feature rows -> the columns the fold reads (window key as
+    micros, the baseline-free flag, running raise limit, storage units)."""
+    free = F.lit(False)
+    for r in BASELINE_FREE:
+        free = free | F.col(r)
+    prepared = feats.select(
+        "*",
+        F.unix_micros("window_start").alias("window_us"),
+        free.alias("free_flag"),
+        F.coalesce(F.col("run_max_raise_limit").cast("double"), F.lit(float("-inf"))).alias("run_raise"),
+        *_admission_units("amount", 15, 2, P.AMOUNT_SCALE),
+        *_admission_units("location_1", 10, 6, P.LOC_SCALE),
+        *_admission_units("location_2", 10, 6, P.LOC_SCALE),
+        *_admission_units("transaction_time", 17, 4, P.TIME_SCALE),
+    )
+    return prepared.withColumnsRenamed(
+        {
+            "a_location_1": "a_loc1",
+            "a_location_1_ok": "a_loc1_ok",
+            "a_location_2": "a_loc2",
+            "a_location_2_ok": "a_loc2_ok",
+            "a_transaction_time": "a_time",
+            "a_transaction_time_ok": "a_time_ok",
+        }
+    )
+
+
+def _fill_seed(rows: DataFrame) -> DataFrame:
+    fill = [F.coalesce(F.col(c), F.lit(False if c in ("s_has_last", "s_last_null_time") else 0)).alias(c) for c in fold_mod.SEED_COLUMNS]
+    return rows.select(*[c for c in rows.columns if c not in fold_mod.SEED_COLUMNS], *fill)
+
+
+def _run_fold(prepared: DataFrame, sort_cols: list[str], cfg: DetectorConfig) -> DataFrame:
+    """Sort inside partitions and run the Python fold (timestamps travel as
+    epoch microseconds and come back as timestamps)."""
+    prepared = prepared.sortWithinPartitions(*sort_cols)
+    ts_cols = [f.name for f in prepared.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    prepared = prepared.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c) for c in prepared.columns])
+    fields = [T.StructField(f.name, f.dataType, True) for f in prepared.schema.fields]
+    out_schema = T.StructType(fields + fold_mod.OUTPUT_FIELDS)
+
+    def run(batches):
+        return fold_mod.fold_batches(batches, cfg)
+
+    folded = prepared.mapInPandas(run, out_schema)
+    return folded.select(*[F.timestamp_micros(c).alias(c) if c in ts_cols else F.col(c) for c in folded.columns])
+
+
 def replay(
     tx: DataFrame,
     history: DataFrame,
@@ -254,6 +303,7 @@ def replay(
     order: list[str] | None = None,
     partitions: int | None = None,
     keep: tuple[str, ...] = (),
+    segment_days: float | None = None,
 ) -> DataFrame:
     """Closed-loop detection over a whole topic: each window's baseline is the
     stored history plus the normal rows of all the card's earlier windows.
@@ -262,50 +312,162 @@ def replay(
     whose copies are then collapsed after the exchange by card.
 
     One hash exchange on ``card_id`` serves the seed join, the window features
-    (a finer partitioning key) and the fold, which needs every row of a card
-    in one task because each window depends on all earlier ones.
+    (a finer partitioning key) and the fold, which then folds every card in
+    one task. With ``segment_days`` a card's timeline is cut into segments
+    folded in parallel instead (see :func:`replay_segmented`), for cards too
+    big for one task.
     """
+    if segment_days:
+        return replay_segmented(tx, history, segment_days, cfg, time_col, order, keep)
     order = order or ARRIVAL_ORDER
     seed = seed_parts(history)
     by_card = tx.repartition(partitions, "card_id") if partitions else tx.repartition("card_id")
     if "_valid" in tx.columns:
         # raw parsed records: collapse copies inside the card partitioning
         by_card = unique_valid(by_card, ("card_id",))
-    rows = by_card.join(seed, "card_id", "left")
-    seed_fill = [
-        F.coalesce(F.col(c), F.lit(False if c in ("s_has_last", "s_last_null_time") else 0)).alias(c) for c in fold_mod.SEED_COLUMNS
-    ]
-    rows = rows.select(*[c for c in rows.columns if c not in fold_mod.SEED_COLUMNS], *seed_fill)
+    rows = _fill_seed(by_card.join(seed, "card_id", "left"))
     feats = row_features(assign_windows(rows, cfg, time_col), cfg, order)
-    free = F.lit(False)
-    for r in BASELINE_FREE:
-        free = free | F.col(r)
-    prepared = feats.select(
-        "*",
-        F.unix_micros("window_start").alias("window_us"),
-        free.alias("free_flag"),
-        F.coalesce(F.col("run_max_raise_limit").cast("double"), F.lit(float("-inf"))).alias("run_raise"),
-        *_admission_units("amount", 15, 2, P.AMOUNT_SCALE),
-        *_admission_units("location_1", 10, 6, P.LOC_SCALE),
-        *_admission_units("location_2", 10, 6, P.LOC_SCALE),
-        *_admission_units("transaction_time", 17, 4, P.TIME_SCALE),
-    )
-    prepared = prepared.withColumnsRenamed(
-        {"a_location_1": "a_loc1", "a_location_1_ok": "a_loc1_ok", "a_location_2": "a_loc2", "a_location_2_ok": "a_loc2_ok", "a_transaction_time": "a_time", "a_transaction_time_ok": "a_time_ok"}
-    )
+    prepared = _fold_inputs(feats).withColumn("fold_group", F.col("card_id").cast("bigint"))
     # Rows reach the fold sorted by card, window and arrival: the order the
     # window functions already produced, so this sort adds no work.
-    prepared = prepared.sortWithinPartitions("card_id", "window_start", *order)
-    # Timestamps travel as epoch microseconds through the Python fold.
-    ts_cols = [f.name for f in prepared.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    prepared = prepared.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c) for c in prepared.columns])
-    fields = [T.StructField(f.name, f.dataType, True) for f in prepared.schema.fields]
-    out_schema = T.StructType(fields + fold_mod.OUTPUT_FIELDS)
+    folded = _run_fold(prepared, ["card_id", "window_start", *order], cfg)
+    labelled = classify(folded, cfg)
+    return labelled.select(*OUTPUT_COLUMNS, *keep, "fold_normal")
 
-    def run(batches):
-        return fold_mod.fold_batches(batches, cfg)
 
-    folded = prepared.mapInPandas(run, out_schema)
-    folded = folded.select(*[F.timestamp_micros(c).alias(c) if c in ts_cols else F.col(c) for c in folded.columns])
+# -- closed loop over time segments ----------------------------------------------------
+
+SEGMENT_KEY = ["card_id", "seg"]
+
+
+def _contributions(rows: DataFrame) -> DataFrame:
+    """Per (card, segment): the profile parts its normal rows add."""
+    def ok(v: str, flag: str) -> Column:
+        return F.when(F.col(flag), F.col(v))
+
+    return rows.groupBy(*SEGMENT_KEY).agg(
+        F.count(F.lit(1)).alias("c_rows"),
+        F.sum(ok("a_amount", "a_amount_ok")).alias("c_amount_c"),
+        F.count_if("a_amount_ok").alias("c_amount_rows"),
+        F.sum(ok("a_loc1", "a_loc1_ok")).alias("c_loc1_u"),
+        F.count_if("a_loc1_ok").alias("c_loc1_rows"),
+        F.sum(ok("a_loc2", "a_loc2_ok")).alias("c_loc2_u"),
+        F.count_if("a_loc2_ok").alias("c_loc2_rows"),
+        F.min(ok("a_time", "a_time_ok")).alias("c_min_t"),
+        F.max(ok("a_time", "a_time_ok")).alias("c_max_t"),
+        F.count_if("a_time_ok").alias("c_time_rows"),
+        F.max_by(F.col("card_limit"), ok("a_time", "a_time_ok")).alias("c_last_limit"),
+    )
+
+
+def _segment_starts(seed: DataFrame, segments: DataFrame, contrib: DataFrame) -> DataFrame:
+    """Start profile (``s_*``) of every (card, segment): the seed plus the
+    contributions of the card's earlier segments (a running sum over at most
+    one row per segment)."""
+    j = segments.join(contrib, SEGMENT_KEY, "left")
+    before = Window.partitionBy("card_id").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ["rows", "amount_c", "amount_rows", "loc1_u", "loc1_rows", "loc2_u", "loc2_rows", "time_rows"]
+    p = j.select(
+        *SEGMENT_KEY,
+        *[F.coalesce(F.sum(f"c_{c}").over(before), F.lit(0)).alias(f"p_{c}") for c in sums],
+        F.min("c_min_t").over(before).alias("p_min_t"),
+        F.max("c_max_t").over(before).alias("p_max_t"),
+        F.max_by("c_last_limit", "c_max_t").over(before).alias("p_last_limit"),
+    )
+    s = _fill_seed(p.join(seed, "card_id", "left"))
+    seed_timed = F.col("s_time_rows") > 0
+    part_timed = F.col("p_time_rows") > 0
+    part_latest = part_timed & ~F.col("s_last_null_time") & (~F.col("s_has_last") | (F.col("p_max_t") >= F.col("s_last_time_u")))
+    return s.select(
+        *SEGMENT_KEY,
+        (F.col("s_normal_rows") + F.col("p_rows")).alias("s_normal_rows"),
+        (F.col("s_amount_c") + F.col("p_amount_c")).alias("s_amount_c"),
+        (F.col("s_amount_rows") + F.col("p_amount_rows")).alias("s_amount_rows"),
+        (F.col("s_loc1_u") + F.col("p_loc1_u")).alias("s_loc1_u"),
+        (F.col("s_loc1_rows") + F.col("p_loc1_rows")).alias("s_loc1_rows"),
+        (F.col("s_loc2_u") + F.col("p_loc2_u")).alias("s_loc2_u"),
+        (F.col("s_loc2_rows") + F.col("p_loc2_rows")).alias("s_loc2_rows"),
+        F.when(seed_timed & part_timed, F.least("s_min_time_u", "p_min_t"))
+        .when(part_timed, F.col("p_min_t"))
+        .otherwise(F.col("s_min_time_u"))
+        .alias("s_min_time_u"),
+        F.when(seed_timed & part_timed, F.greatest("s_max_time_u", "p_max_t"))
+        .when(part_timed, F.col("p_max_t"))
+        .otherwise(F.col("s_max_time_u"))
+        .alias("s_max_time_u"),
+        (F.col("s_time_rows") + F.col("p_time_rows")).alias("s_time_rows"),
+        (F.col("s_has_last") | part_timed).alias("s_has_last"),
+        F.col("s_last_null_time"),
+        F.when(part_latest, F.col("p_max_t")).otherwise(F.col("s_last_time_u")).alias("s_last_time_u"),
+        F.when(part_latest, F.coalesce(F.col("p_last_limit"), F.lit(0))).otherwise(F.col("s_last_limit")).alias("s_last_limit"),
+    )
+
+
+def _changed_segments(a: DataFrame, b: DataFrame) -> DataFrame:
+    """(card, segment) keys whose start profile differs between two tables."""
+    j = a.alias("a").join(b.alias("b"), SEGMENT_KEY, "full_outer")
+    same = F.lit(True)
+    for c in fold_mod.SEED_COLUMNS:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    return j.where(~same).select(*SEGMENT_KEY)
+
+
+def replay_segmented(
+    tx: DataFrame,
+    history: DataFrame,
+    segment_days: float = 1.0,
+    cfg: DetectorConfig = DEFAULT_CONFIG,
+    time_col: str = "broker_time",
+    order: list[str] | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Closed-loop detection with each card's timeline cut into segments of
+    ``segment_days`` that are folded in parallel, so a hot card is spread
+    over as many tasks as it has segments.
+
+    Every segment is folded from an assumed start profile; the true starts
+    then follow from the earlier segments' normal rows, and the segments
+    whose start changed are folded again, until no start changes. At that
+    fixed point every segment starts from exactly the profile the sequential
+    fold would reach, so the labels are the same; one last pass labels all
+    rows. The first guess assumes that no baseline rule fires; after round
+    ``r`` at least the first ``r + 1`` segments of every card are exact, so
+    the loop always ends, and each round only refolds the segments that
+    changed. Inputs, contributions and starts are checkpointed to the shared
+    folder between rounds.
+    """
+    from cardwatch.sources.storage import cut_lineage
+
+    order = order or ARRIVAL_ORDER
+    seed = seed_parts(history)
+    windowed = assign_windows(tx, cfg, time_col).repartition("card_id", "window_start")
+    if "_valid" in tx.columns:
+        windowed = unique_valid(windowed, ("card_id", "window_start"))
+    feats = row_features(windowed, cfg, order)
+    seg_us = int(segment_days * 86_400_000_000)
+    prepared = _fold_inputs(feats).withColumn("seg", F.floor(F.col("window_us") / F.lit(seg_us)).cast("bigint"))
+    prepared = prepared.withColumn("fold_group", F.col("card_id").cast("bigint") * F.lit(2**32) + F.col("seg"))
+    prepared = cut_lineage(prepared.repartition(*SEGMENT_KEY))
+    segments = cut_lineage(prepared.select(*SEGMENT_KEY).distinct())
+
+    sort_cols = ["card_id", "seg", "window_start", *order]
+    # First guess: no baseline rule fires, so a segment adds its rows up to
+    # the first baseline-free flag of each window.
+    contrib = cut_lineage(_contributions(prepared.where(~F.col("free_flag"))))
+    starts = cut_lineage(_segment_starts(seed, segments, contrib))
+    todo = segments
+    while True:
+        # Only segments whose start changed are folded again: a segment's
+        # contribution depends on nothing else.
+        rows = prepared.join(starts.join(todo, SEGMENT_KEY, "left_semi"), SEGMENT_KEY, "inner")
+        folded = _run_fold(rows, sort_cols, cfg)
+        fresh = _contributions(folded.where(F.col("fold_normal")))
+        contrib = cut_lineage(contrib.join(todo, SEGMENT_KEY, "left_anti").unionByName(fresh))
+        following = cut_lineage(_segment_starts(seed, segments, contrib))
+        todo = cut_lineage(_changed_segments(starts, following))
+        starts = following
+        if todo.count() == 0:
+            break
+    folded = _run_fold(prepared.join(starts, SEGMENT_KEY, "left"), sort_cols, cfg)
     labelled = classify(folded, cfg)
     return labelled.select(*OUTPUT_COLUMNS, *keep, "fold_normal")

@@ -61,3 +61,12 @@ def test_point_in_time_uses_only_earlier_windows(spark, small_dir):
     first = out.groupBy("card_id").agg(F.min("window_start").alias("window_start"))
     cold = out.join(first, ["card_id", "window_start"])
     assert cold.where((F.col("avg_amount") != 0) | (F.col("last_limit") != 0)).count() == 0
+
+
+def test_segmented_replay_equals_sequential(spark, odd_dir):
+    tx, hist, tx_rows, hist_rows = _inputs(spark, odd_dir)
+    seq = D.replay(tx, hist).select("kafka_partition", "kafka_offset", "anomaly_name", "avg_amount", "last_limit")
+    seg = D.replay(tx, hist, segment_days=1.0).select("kafka_partition", "kafka_offset", "anomaly_name", "avg_amount", "last_limit")
+    a = {(r[0], r[1]): tuple(r[2:]) for r in seq.collect()}
+    b = {(r[0], r[1]): tuple(r[2:]) for r in seg.collect()}
+    assert a == b
