@@ -208,7 +208,7 @@ def baseline_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def cold_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cards sending transactions without any normal history."""
     tx = valid_messages(spark, base_dir)
-    known = P.normal_history(history(spark, base_dir)).select("card_id")
+    known = P.normal_history(history(spark, base_dir)).select("card_id").distinct()
     cold = tx.join(known, "card_id", "left_anti")
     return cold.groupBy("card_id").agg(F.count(F.lit(1)).alias("messages"), F.min("broker_time").alias("first_seen"))
 

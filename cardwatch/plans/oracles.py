@@ -28,13 +28,15 @@ GROUP BY card_id
 CARD_PROFILE_SQL = """
 WITH n AS (SELECT * FROM card_history WHERE anomaly_flag = 'N'),
 agg AS (
+  -- exact sums in the columns' own units, divided once in double
   SELECT card_id,
          count(*) AS normal_rows,
-         avg(amount::DOUBLE) AS avg_amount,
-         avg(location_1::DOUBLE) AS avg_loc1,
-         avg(location_2::DOUBLE) AS avg_loc2,
+         (sum(amount) * 100)::BIGINT::DOUBLE / (count(amount) * 100)::DOUBLE AS avg_amount,
+         (sum(location_1) * 1000000)::BIGINT::DOUBLE / (count(location_1) * 1000000)::DOUBLE AS avg_loc1,
+         (sum(location_2) * 1000000)::BIGINT::DOUBLE / (count(location_2) * 1000000)::DOUBLE AS avg_loc2,
          CASE WHEN count(transaction_time) >= 2
-              THEN (max(transaction_time) - min(transaction_time))::DOUBLE / (count(transaction_time) - 1)
+              THEN ((max(transaction_time) - min(transaction_time)) * 10000)::BIGINT::DOUBLE
+                   / ((count(transaction_time) - 1) * 10000)::DOUBLE
               ELSE 0 END AS avg_time
   FROM n GROUP BY card_id
 ),
@@ -86,11 +88,3 @@ FROM card_history
 WHERE anomaly_flag = 'N' AND transaction_time IS NOT NULL
 GROUP BY 1, 2
 """
-
-EXPORT_CARD_MESSAGES_SQL = """
-SELECT card_id::VARCHAR AS key,
-       json_object('card_id', card_id, 'user_id', user_id, 'location_1', location_1,
-                   'location_2', location_2, 'amount', amount, 'card_limit', card_limit,
-                   'transaction_time', transaction_time)::VARCHAR AS value
-FROM card_history
-"""
