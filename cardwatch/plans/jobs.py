@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.config import DEFAULT_CONFIG, RULES, label_of
+from cardwatch.config import RULES, label_of
 from cardwatch.operators import alerts as A
 from cardwatch.operators import detect as D
 from cardwatch.operators import inject as I
