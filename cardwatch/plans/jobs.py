@@ -316,9 +316,22 @@ def inject_and_detect(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- publishing -----------------------------------------------------------------------------
 
 
-def export_card_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rows as JSON transaction messages keyed by card."""
-    return PB.export_card_messages(history(spark, base_dir))
+def export_card_messages(
+    spark: SparkSession, base_dir: str, kafka_servers: str | None = None, topic: str = "alarm"
+) -> DataFrame:
+    """History rows as JSON transaction messages keyed by card, published to
+    the transaction topic (Kafka when ``kafka_servers`` is given, otherwise a
+    topic dump of ``key``/``value`` records under the shared folder).
+    Returns the published records."""
+    records = PB.export_card_messages(history(spark, base_dir))
+    if kafka_servers:
+        from cardwatch.sources.kafka import write_topic
+
+        write_topic(records, kafka_servers, topic)
+        return records
+    out = storage.run_dir(spark, "export_card_messages")
+    records.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def append_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
