@@ -34,6 +34,15 @@ def test_replay_matches_python_oracle(spark, odd_dir):
     assert out.where((F.col("anomaly") == "N") != F.col("fold_normal")).count() == 0
 
 
+def test_replay_baselines_match_python_oracle(spark, small_dir):
+    tx, hist, tx_rows, hist_rows = _inputs(spark, small_dir)
+    expected = B.replay_labels(tx_rows, hist_rows, with_baseline=True)
+    cols = ["kafka_partition", "kafka_offset", "anomaly_name", "avg_amount", "avg_loc1", "avg_loc2", "avg_time", "last_limit"]
+    for r in D.replay(tx, hist).select(*cols).collect():
+        label, base = expected[(r.kafka_partition, r.kafka_offset)]
+        assert (r.anomaly_name, r.avg_amount, r.avg_loc1, r.avg_loc2, r.avg_time, r.last_limit) == (label, *base)
+
+
 def test_replay_is_independent_of_partitioning(spark, small_dir):
     tx, hist, _, _ = _inputs(spark, small_dir)
     a = D.replay(tx, hist, partitions=3).select("kafka_partition", "kafka_offset", "anomaly_name")
