@@ -37,6 +37,19 @@ def parse_strict(value: Column) -> Column:
     return F.when(~starts_object | clean_end, v)
 
 
+# Bare non-finite number tokens after a ':' ',' or '[' and before ',' '}' or ']'.
+NON_FINITE_TOKEN = r"(?<=[:,\[])\s*[-+]?(?:NaN|Infinity)\s*(?=[,}\]])"
+
+
+def parse_lenient(value: Column) -> Column:
+    """Like :func:`parse_strict`, but bare ``NaN`` and ``Infinity`` tokens are
+    read as JSON null (for jobs that keep such messages with a null field).
+
+    The token rewrite is textual: a string value that itself contains
+    ``: NaN,`` would be rewritten too; only that string's text changes."""
+    return parse_strict(F.regexp_replace(value, NON_FINITE_TOKEN, "null"))
+
+
 def path(key: str) -> str:
     """JSON path of a top-level key."""
     if key.replace("_", "").isalnum():

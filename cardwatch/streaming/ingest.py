@@ -51,8 +51,10 @@ def ingest_rows(records: DataFrame, watermark_delay: str = "5 seconds") -> DataF
     not null. Ids become their JSON text; locations are rounded half-up to 6
     decimals, ``amount`` and ``card_limit`` truncated toward zero, and
     ``transaction_time`` truncated to whole milliseconds; non-numbers give null.
+    A bare ``NaN`` or ``Infinity`` is read as null, so such a message keeps
+    its row with that field null.
     """
-    v = J.parse_strict(F.col("value"))
+    v = J.parse_lenient(F.col("value"))
     df = records.select(*MESSAGE_KEY, v.alias("_v"))
     vv = F.col("_v")
     keep = J.is_object(vv) & J.is_present(J.kind(vv, "card_id")) & J.is_present(J.kind(vv, "user_id"))
@@ -80,8 +82,9 @@ def processed_events(records: DataFrame) -> DataFrame:
     truncated to whole milliseconds; missing or non-numeric values give null.
 
     The column is zone-less wall time, which ``withWatermark`` does not accept;
-    as nothing downstream is stateful, no watermark is declared."""
-    v = J.parse_strict(F.col("value"))
+    as nothing downstream is stateful, no watermark is declared. A bare
+    ``NaN`` or ``Infinity`` is read as null."""
+    v = J.parse_lenient(F.col("value"))
     df = records.select(*MESSAGE_KEY, v.alias("_v"))
     vv = F.col("_v")
     rows = df.select(
