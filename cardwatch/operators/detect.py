@@ -110,7 +110,7 @@ def snapshot_of_topic(raw: DataFrame, history: DataFrame, cfg: DetectorConfig =
 HISTORY_ORDER = ["transaction_time", "amount", "location_1", "location_2", "card_limit", "user_id", "anomaly_flag"]
 
 
-def _history_as_traffic(history: DataFrame, cfg: DetectorConfig) -> DataFrame:
+def _history_as_traffic(history: DataFrame) -> DataFrame:
     """History rows with a time, typed like parsed messages and windowed on
     their own transaction time (arrival order = time order)."""
     h = history.where(F.col("transaction_time").isNotNull())
@@ -134,7 +134,7 @@ def _history_as_traffic(history: DataFrame, cfg: DetectorConfig) -> DataFrame:
     )
 
 
-def prefix_profiles(rows: DataFrame, cfg: DetectorConfig) -> DataFrame:
+def prefix_profiles(rows: DataFrame) -> DataFrame:
     """For each (card, window) of history-typed rows, the profile of the normal
     rows stored strictly before the window.
 
@@ -212,9 +212,9 @@ def point_in_time(history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG) -> D
     """Re-label the history's own rows (those with a time): 10-second windows on
     ``transaction_time``, rows visited in time order, each window judged
     against the normal rows stored before it."""
-    traffic = _history_as_traffic(history, cfg)
+    traffic = _history_as_traffic(history)
     feats = row_features(assign_windows(traffic, cfg, "broker_time"), cfg, HISTORY_ORDER)
-    prof = prefix_profiles(feats, cfg)
+    prof = prefix_profiles(feats)
     base = prof.select("card_id", "window_start", *P.baseline_columns())
     j = feats.join(base, ["card_id", "window_start"], "left")
     out = classify(j, cfg)
@@ -225,7 +225,7 @@ def point_in_time(history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG) -> D
 # -- closed loop ---------------------------------------------------------------
 
 
-def _admission_units(c: str, precision: int, scale: int, factor: int) -> tuple[Column, Column]:
+def admission_units(c: str, precision: int, scale: int, factor: int) -> tuple[Column, Column]:
     """Exact units of a double once stored in a DECIMAL(precision, scale) column
     (rounded half-up), and whether it fits."""
     d = F.col(c).try_cast(f"decimal({precision},{scale})")
@@ -257,10 +257,10 @@ def _fold_inputs(feats: DataFrame) -> DataFrame:
         F.unix_micros("window_start").alias("window_us"),
         free.alias("free_flag"),
         F.coalesce(F.col("run_max_raise_limit").cast("double"), F.lit(float("-inf"))).alias("run_raise"),
-        *_admission_units("amount", 15, 2, P.AMOUNT_SCALE),
-        *_admission_units("location_1", 10, 6, P.LOC_SCALE),
-        *_admission_units("location_2", 10, 6, P.LOC_SCALE),
-        *_admission_units("transaction_time", 17, 4, P.TIME_SCALE),
+        *admission_units("amount", 15, 2, P.AMOUNT_SCALE),
+        *admission_units("location_1", 10, 6, P.LOC_SCALE),
+        *admission_units("location_2", 10, 6, P.LOC_SCALE),
+        *admission_units("transaction_time", 17, 4, P.TIME_SCALE),
     )
     return prepared.withColumnsRenamed(
         {
