@@ -11,13 +11,18 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on. AQE re-plans joins at runtime: it turns a join
 # into a broadcast only when the measured size of one side is below the
 # broadcast threshold, splits skewed partitions of a sort-merge join (a hot
-# card), and coalesces small shuffle partitions.
+# card), and coalesces small shuffle partitions. Streaming state (per-card
+# profiles and open windows, record keys of the ingest streams) lives in
+# RocksDB on local disk instead of the JVM heap, with changelog checkpoints
+# so each micro-batch uploads only what changed.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
