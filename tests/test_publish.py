@@ -75,3 +75,20 @@ def test_planted_scenarios_are_detected(spark, small_dir):
     planted = out.where("scenario > 0").agg(F.sum("rows")).first()[0]
     matched = out.where("scenario > 0 and matches").agg(F.sum("rows")).first()[0] or 0
     assert planted > 0 and matched / planted > 0.5
+
+
+def test_injection_is_deterministic(spark, small_dir):
+    a = jobs.inject_anomalies(spark, small_dir)
+    b = jobs.inject_anomalies(spark, small_dir)
+    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
+def test_rule_overlap_and_window_summary_are_consistent(spark, small_dir):
+    labelled = jobs.detect_snapshot(spark, small_dir)
+    counts = {r.anomaly_name: r["count"] for r in labelled.groupBy("anomaly_name").count().collect()}
+    for r in jobs.rule_overlap(spark, small_dir).collect():
+        assert r.labelled == counts.get(f"{r.rule}_anomaly_flag", 0)
+        assert r.flagged == r.labelled + r.masked
+    summary = jobs.window_label_summary(spark, small_dir)
+    assert summary.where(~F.col("normal_prefix")).count() == 0
+    assert summary.agg(F.sum("n")).first()[0] == labelled.count()
