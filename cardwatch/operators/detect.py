@@ -279,17 +279,24 @@ def _fill_seed(rows: DataFrame) -> DataFrame:
     return rows.select(*[c for c in rows.columns if c not in fold_mod.SEED_COLUMNS], *fill)
 
 
-def _run_fold(prepared: DataFrame, sort_cols: list[str], cfg: DetectorConfig) -> DataFrame:
+# Fold inputs that the labelled output does not need.
+FOLD_ONLY = tuple(fold_mod.SEED_COLUMNS) + ("fold_group", "window_us", "free_flag", "run_raise")
+STORAGE_UNITS = tuple(c for c in fold_mod.ADMIT_COLUMNS if c != "card_limit")
+
+
+def _run_fold(prepared: DataFrame, sort_cols: list[str], cfg: DetectorConfig, keep_units: bool = False) -> DataFrame:
     """Sort inside partitions and run the Python fold (timestamps travel as
-    epoch microseconds and come back as timestamps)."""
+    epoch microseconds and come back as timestamps). Columns only the fold
+    reads are not sent back; ``keep_units`` keeps the storage units."""
     prepared = prepared.sortWithinPartitions(*sort_cols)
     ts_cols = [f.name for f in prepared.schema.fields if isinstance(f.dataType, T.TimestampType)]
     prepared = prepared.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c) for c in prepared.columns])
-    fields = [T.StructField(f.name, f.dataType, True) for f in prepared.schema.fields]
+    drop = FOLD_ONLY + (() if keep_units else STORAGE_UNITS)
+    fields = [T.StructField(f.name, f.dataType, True) for f in prepared.schema.fields if f.name not in drop]
     out_schema = T.StructType(fields + fold_mod.OUTPUT_FIELDS)
 
     def run(batches):
-        return fold_mod.fold_batches(batches, cfg)
+        return fold_mod.fold_batches(batches, cfg, drop)
 
     folded = prepared.mapInPandas(run, out_schema)
     return folded.select(*[F.timestamp_micros(c).alias(c) if c in ts_cols else F.col(c) for c in folded.columns])
@@ -460,7 +467,7 @@ def replay_segmented(
         # Only segments whose start changed are folded again: a segment's
         # contribution depends on nothing else.
         rows = prepared.join(starts.join(todo, SEGMENT_KEY, "left_semi"), SEGMENT_KEY, "inner")
-        folded = _run_fold(rows, sort_cols, cfg)
+        folded = _run_fold(rows, sort_cols, cfg, keep_units=True)
         fresh = _contributions(folded.where(F.col("fold_normal")))
         contrib = cut_lineage(contrib.join(todo, SEGMENT_KEY, "left_anti").unionByName(fresh))
         following = cut_lineage(_segment_starts(seed, segments, contrib))
