@@ -47,6 +47,7 @@ def test_append_is_idempotent(spark, odd_dir):
 
 
 def test_history_rows_round_half_up(spark):
+    # one made-up labelled transaction whose values sit on rounding edges
     df = spark.createDataFrame(
         [(1, 2, 1.0000005, -1.0000005, 1.005, 1500, 1740787285632.25005, "N")],
         "card_id int, user_id int, location_1 double, location_2 double, amount double, card_limit int, transaction_time double, anomaly string",
