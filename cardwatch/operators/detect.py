@@ -7,7 +7,9 @@ Three ways to obtain a card's baseline feed the same rules:
 ``point_in_time``  for rows of the history itself: normal rows stored before
                    each window (as-of prefix sums, skew-safe)
 ``replay``         closed loop, like the live detector: history plus the normal
-                   rows of all earlier windows (the fold in :mod:`.fold`)
+                   rows of all earlier windows (the fold in :mod:`.fold`); with
+                   ``segment_days`` a card's timeline is folded in parallel
+                   segments iterated to an exact fixed point
 
 Joins against per-card profiles are left to adaptive execution: the profile
 table has one row per card, so AQE broadcasts it when its measured size is
