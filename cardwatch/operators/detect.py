@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from cardwatch.config import DEFAULT_CONFIG, DetectorConfig
 from cardwatch.operators import fold as fold_mod
 from cardwatch.operators import profile as P
-from cardwatch.operators.rules import classify
+from cardwatch.operators.rules import baseline_flags, classify
 from cardwatch.operators.messages import unique_valid
 from cardwatch.operators.windows import ARRIVAL_ORDER, assign_windows, row_features, windowed_messages
 
@@ -439,9 +439,9 @@ def replay_segmented(
     whose start changed are folded again, until no start changes. At that
     fixed point every segment starts from exactly the profile the sequential
     fold would reach, so the labels are the same; one last pass labels all
-    rows. The first guess assumes that no baseline rule fires; after round
-    ``r`` at least the first ``r + 1`` segments of every card are exact, so
-    the loop always ends, and each round only refolds the segments that
+    rows. The first guess labels rows against the stored history's
+    baselines; after round ``r`` at least the first ``r + 1`` segments of
+    every card are exact, so the loop always ends, and each round only refolds the segments that
     changed. Inputs, contributions and starts are checkpointed to the shared
     folder between rounds.
     """
@@ -460,9 +460,13 @@ def replay_segmented(
     segments = cut_lineage(prepared.select(*SEGMENT_KEY).distinct())
 
     sort_cols = ["card_id", "seg", "window_start", *order]
-    # First guess: no baseline rule fires, so a segment adds its rows up to
-    # the first baseline-free flag of each window.
-    contrib = cut_lineage(_contributions(prepared.where(~F.col("free_flag"))))
+    # First guess: rows normal under the stored history's baselines (a
+    # snapshot labelling, computed for all segments at once).
+    guess = attach_baseline(prepared, P.baselines(history))
+    dependent = F.lit(False)
+    for flag in baseline_flags(cfg).values():
+        dependent = dependent | flag
+    contrib = cut_lineage(_contributions(guess.where(~F.col("free_flag") & ~dependent)))
     starts = cut_lineage(_segment_starts(seed, segments, contrib))
     todo = segments
     while True:
