@@ -6,9 +6,11 @@ DECIMAL or DOUBLE, and text stays STRING. That lets a message be checked for
 "is this key a JSON integer / a JSON number" without a Python UDF, and the
 values extracted as doubles equal the JSON numbers exactly.
 
-``try_parse_json`` is strict about NaN, Infinity, single quotes and duplicate
-keys, but it stops after the first complete value; :func:`parse_strict` adds
-the check that nothing but white space follows an object.
+``try_parse_json`` is strict about NaN, Infinity and single quotes (and about
+repeated keys unless ``spark.sql.variant.allowDuplicateKeys`` is set, as
+``cardwatch.session`` recommends), but it stops after the first complete
+value; :func:`parse_strict` adds the check that nothing but white space
+follows an object.
 """
 
 from __future__ import annotations

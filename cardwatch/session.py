@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 # card), and coalesces small shuffle partitions. Streaming state (per-card
 # profiles and open windows, record keys of the ingest streams) lives in
 # RocksDB on local disk instead of the JVM heap, with changelog checkpoints
-# so each micro-batch uploads only what changed.
+# so each micro-batch uploads only what changed. A JSON object that repeats a
+# key is read with the last value, as common JSON readers do (Spark would
+# otherwise treat it as malformed).
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +25,7 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
