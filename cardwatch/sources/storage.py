@@ -3,7 +3,9 @@
 Everything goes under the shared folder that the cluster names in
 ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory), so that
 any executor can read what another wrote and a restarted job finds its
-checkpoints. Each run takes a fresh sub-folder; nothing here ever deletes.
+checkpoints. Without one, the session's warehouse folder (shared storage on
+a cluster) is used. Each run takes a fresh sub-folder; nothing here ever
+deletes.
 """
 
 from __future__ import annotations
@@ -14,16 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared checkpoint folder, else ``<warehouse>/_cardwatch``."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jdir.get() if jdir.isDefined() else None
     if not d:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cardwatch"
     return d.rstrip("/")
 
 
