@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -188,20 +189,29 @@ def _shared(df: DataFrame, path: str):
     return df.sparkSession.sparkContext.broadcast(read_vocabulary(path))  # a vocabulary file: a few MB
 
 
-def encode_texts(df: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``token_ids`` (array of int) of every text."""
+def tokenize(df: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``token_ids`` (array of int), ``n_tokens`` and ``decoded_sha256`` (digest of the ids decoded again) of every text."""
     spec = _shared(df, path)
 
     def run(batches):
         codec = _codec(spec.value)
         for b in batches:
             for i in range(0, b.num_rows, 256):
-                part = b.slice(i, 256)
-                ids = [list(chain.from_iterable(codec.encode(t.as_py()))) for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=[key, "token_ids"])
+                part, ids, digests = b.slice(i, 256), [], []
+                for t in part.column(1):
+                    own, text_hash, decode = [], hashlib.sha256(), codec.decoder()
+                    for some in codec.encode(t.as_py()):
+                        own.extend(some)
+                        text_hash.update(decode(some).encode())
+                    text_hash.update(decode([], final=True).encode())
+                    ids.append(np.array(own, np.int32))
+                    digests.append(text_hash.hexdigest())
+                ends = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(np.diff(ends)), pa.array(digests)], names=[key, "token_ids", "n_tokens", "decoded_sha256"])
 
     kind = df.select(key).schema[0].dataType.simpleString()
-    return df.select(key, F.col(text).cast("string").alias("text")).mapInArrow(run, f"`{key}` {kind}, token_ids array<int>")
+    return df.select(key, F.col(text).cast("string").alias("text")).mapInArrow(run, f"`{key}` {kind}, token_ids array<int>, n_tokens long, decoded_sha256 string")
 
 
 def decode_ids(df: DataFrame, path: str, key: str = "doc_id", ids: str = "token_ids") -> DataFrame:

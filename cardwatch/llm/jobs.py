@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, substring_dedup
+from . import bpe, exact_dedup, language_id, mixing, pii, quality_classifier, quality_rules, simhash, substring_dedup
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
+    return read_table(spark, base_dir, "documents")
 
 
 def vocabulary_path() -> str:
@@ -28,3 +32,53 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove 50-word passages that an earlier document has: word counts and a digest of what stays."""
     kept = substring_dedup.remove_repeated_passages(documents(spark, base_dir), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def held_out(key: str = "doc_id"):
+    """A quarter of the documents, by a checksum of the id, that no model learns from."""
+    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every document's language from the labelled documents that are not held out."""
+    docs = documents(spark, base_dir)
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mix the sources to weights 1, 2, 3, ...: how many words to take of every document."""
+    return mixing.mix_sources(documents(spark, base_dir))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document's quality, learnt from heuristics that vote on all of them."""
+    docs = documents(spark, base_dir)
+    return quality_classifier.score(docs, quality_classifier.fit(docs))
+
+
+def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics and a verdict on every document from its content and boilerplate lines."""
+    docs = documents(spark, base_dir)
+    judged = quality_rules.judge(docs, quality_rules.fit(docs, read_table(spark, base_dir, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are exact copies, the later half of the ids arriving as a batch on the earlier half."""
+    docs = documents(spark, base_dir)
+    middle = docs.agg((F.min("doc_id") / 2 + F.max("doc_id") / 2).cast("long")).first()[0] or 0
+    earlier = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    return exact_dedup.duplicates(docs.where(earlier), docs.where(~earlier))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the basic kinds' spans, and all spans."""
+    found, f = pii.find_personal_data(documents(spark, base_dir)), F.col("findings")
+    counts = [pii.count_of(f, k.name).alias(f"n_{k.name}") for k in pii.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.span_list(f, pii.BASE_KINDS), 256).alias("base_sha256"), pii.span_list(f, pii.BASE_KINDS + pii.MORE_KINDS).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
+    return simhash.near_duplicates(documents(spark, base_dir), shingle=4, radius=4)
