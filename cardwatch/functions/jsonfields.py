@@ -9,8 +9,7 @@ values extracted as doubles equal the JSON numbers exactly.
 ``try_parse_json`` is strict about NaN, Infinity and single quotes (and about
 repeated keys unless ``spark.sql.variant.allowDuplicateKeys`` is set, as
 ``cardwatch.session`` recommends), but it stops after the first complete
-value; :func:`parse_strict` adds the check that nothing but white space
-follows an object.
+value; :func:`parse_strict` makes sure that this value is the whole text.
 """
 
 from __future__ import annotations
@@ -31,12 +30,14 @@ def is_blank(value: Column) -> Column:
 def parse_strict(value: Column) -> Column:
     """VARIANT of a JSON text, or null when it is not strict JSON.
 
-    An object must be followed by nothing but white space.
+    Within brackets, anything after the value makes the text malformed or a
+    second element. Only text that closes the bracket itself could hide more;
+    it cannot close a brace as well, so text with a bracket is tried in both.
     """
-    v = F.try_parse_json(value)
-    starts_object = value.rlike(r"^\s*\{")
-    clean_end = value.rlike(r"\}\s*$")
-    return F.when(~starts_object | clean_end, v)
+    inside = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    one = F.variant_get(inside, "$[1]", "variant").isNull()
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return F.when(one & (~F.contains(value, F.lit("]")) | braced), F.variant_get(inside, "$[0]", "variant"))
 
 
 # Bare non-finite number tokens after a ':' ',' or '[' and before ',' '}' or ']'.
@@ -100,6 +101,14 @@ def get_string(v: Column, key: str) -> Column:
     return F.try_variant_get(v, path(key), "string")
 
 
+def plain_text(v: Column, key: str) -> Column:
+    """The key's value as text, numbers in plain decimal digits."""
+    path_ = path(key)
+    exact = F.coalesce(F.try_variant_get(v, path_, "decimal(38,18)").cast("string"), F.try_variant_get(v, path_, "decimal(38,0)").cast("string"))
+    digits = F.when(F.contains(exact, F.lit(".")), F.regexp_replace(exact, r"\.?0+$", "")).otherwise(exact)
+    return F.when(is_number_kind(kind(v, key)), F.coalesce(digits, get_string(v, key))).otherwise(get_string(v, key))
+
+
 def integer_value(v: Column, key: str, k: Column | None = None) -> Column:
     """The key's value as BIGINT when it is a JSON integer, else null."""
     k = kind(v, key) if k is None else k

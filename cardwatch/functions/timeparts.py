@@ -17,9 +17,8 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 MS_PER_DAY = 86_400_000
 
-# Epoch milliseconds beyond this magnitude (about year 5000) are not real times;
-# they map to null instead of overflowing the timestamp range.
-MAX_EPOCH_MS = 10**14
+# Range of Spark's timestamps, from the start of year 1 to the end of year 9999, in epoch milliseconds.
+MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def floor_ts(ts: Column, micros: int) -> Column:
@@ -53,13 +52,13 @@ def ms_to_timestamp(ms: Column) -> Column:
 
     Values that are null, non-finite or outside the representable range give null.
     """
-    ok = ms.isNotNull() & (F.abs(ms) < F.lit(MAX_EPOCH_MS))
+    ok = (ms >= F.lit(MIN_EPOCH_MS)) & (ms < F.lit(MAX_EPOCH_MS + 1))
     return F.when(ok, F.timestamp_millis(ms.cast("double").cast("bigint")))
 
 
 def ms_to_timestamp_ntz(ms: Column) -> Column:
     """As :func:`ms_to_timestamp`, but as UTC wall-clock time without a zone."""
-    ok = ms.isNotNull() & (F.abs(ms) < F.lit(MAX_EPOCH_MS))
+    ok = (ms >= F.lit(MIN_EPOCH_MS)) & (ms < F.lit(MAX_EPOCH_MS + 1))
     micros = ms.cast("double").cast("bigint") * F.lit(MICROS_PER_MS)
     wall = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.when(ok, wall)

@@ -48,27 +48,28 @@ MS_PER_DAY = 86_400_000
 
 
 def history_traffic(history: DataFrame) -> DataFrame:
-    """History rows with every transaction field present, as double-typed
-    transactions with a ``row_id`` unique within the card: the whole
-    millisecond of the time and the row's rank among the card's rows of that
-    millisecond (a small group, so the ranking window is skew-free)."""
-    h = history.dropna(subset=TX_COLUMNS)
-    typed = h.select(
+    """History rows as double-typed transactions with a ``row_id`` unique
+    within the card: the whole millisecond of the time and the row's rank among
+    the card's rows of that millisecond (a small group, so the ranking window
+    is skew-free). Rows without a time get negative ids."""
+    typed = history.select(
         "card_id",
         "user_id",
         *[F.col(c).cast("double").alias(c) for c in ("location_1", "location_2", "amount")],
         "card_limit",
         F.col("transaction_time").cast("double").alias("transaction_time"),
     )
-    same_ms = Window.partitionBy("card_id", "transaction_time").orderBy("amount", "location_1", "location_2", "card_limit", "user_id")
+    whole_ms = F.floor(F.col("transaction_time")).cast("bigint")
+    same_ms = Window.partitionBy("card_id", whole_ms).orderBy("transaction_time", "amount", "location_1", "location_2", "card_limit", "user_id")
     rank = F.row_number().over(same_ms) - F.lit(1)
-    row_id = F.floor(F.col("transaction_time")).cast("bigint") * F.lit(4096) + rank
+    row_id = F.coalesce(whole_ms * F.lit(4096) + rank, -rank - F.lit(1))
     return typed.select(*TX_COLUMNS, row_id.alias("row_id"))
 
 
-def _scenario_of(h: Column, rate_percent: int) -> Column:
-    chosen = F.pmod(h, F.lit(100)) >= F.lit(100 - rate_percent)
-    return F.when(chosen, F.pmod(F.floor(h / F.lit(100)), F.lit(10)) + F.lit(1)).otherwise(F.lit(0))
+def _scenario_of(rate_percent: int, *row: Column) -> Column:
+    """One hash chooses the rows, another their scenario, so all scenarios are equally likely."""
+    chosen = F.pmod(F.xxhash64(*row, F.lit("chosen")), F.lit(100)) >= F.lit(100 - rate_percent)
+    return F.when(chosen, F.pmod(F.xxhash64(*row, F.lit("scenario")), F.lit(10)) + F.lit(1)).otherwise(F.lit(0))
 
 
 def inject_anomalies(
@@ -86,9 +87,10 @@ def inject_anomalies(
     keeps bursts together."""
     first = tx.groupBy("card_id").agg(F.min("transaction_time").alias("_first_t"))
     df = tx.join(first, "card_id", "left")
-    h = F.abs(F.xxhash64(F.col("card_id"), F.col("row_id"), F.lit(salt)))
     warm = F.col("transaction_time") >= F.col("_first_t") + F.lit(warmup_days * MS_PER_DAY)
-    df = df.withColumn("scenario", F.when(warm, _scenario_of(h, rate_percent)).otherwise(F.lit(0)))
+    for c in TX_COLUMNS:  # a row with a gap stays as it is
+        warm = warm & F.col(c).isNotNull()
+    df = df.withColumn("scenario", F.when(warm, _scenario_of(rate_percent, F.col("card_id"), F.col("row_id"), F.lit(salt))).otherwise(F.lit(0)))
     rows = F.lit(1)
     for k, (_, n) in SCENARIOS.items():
         if n > 1:
@@ -134,7 +136,8 @@ def inject_anomalies(
 def as_messages(injected: DataFrame) -> DataFrame:
     """Injected transactions shaped like parsed topic messages keyed by card
     (partition = card, offset = ``seq``, arrival at the transaction time) so
-    the detectors can run on them."""
+    the detectors can run on them. Rows with a gap are no valid messages."""
+    injected = injected.dropna(subset=TX_COLUMNS)
     ts = F.timestamp_micros((F.col("transaction_time") * F.lit(1000.0)).cast("bigint"))
     return injected.select(
         F.col("card_id").alias("kafka_partition"),

@@ -249,22 +249,17 @@ def detect_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.snapshot_of_topic(TB.tx_messages(spark, base_dir), history(spark, base_dir))
 
 
-# A card with more history rows than this is folded in day segments, in parallel.
-HOT_CARD_ROWS = 2_000_000
+SEGMENT_DAYS = 7.0
 
 
-def detect_replay(spark: SparkSession, base_dir: str, hot_card_rows: int = HOT_CARD_ROWS) -> DataFrame:
+def detect_replay(spark: SparkSession, base_dir: str, segment_days: float = SEGMENT_DAYS) -> DataFrame:
     """Closed-loop replay over the whole topic, seeded by the stored history.
 
-    Each card is folded in one task unless the busiest card's history holds
-    more than ``hot_card_rows`` rows; then every card's timeline is cut into
-    day segments folded in parallel until their start profiles agree (same
-    labels, see ``detect.replay_segmented``).
+    Every card's timeline is cut into segments of ``segment_days`` that are
+    folded in parallel until their start profiles agree, so no task ever holds
+    more than one segment of a busy card (see ``detect.replay_segmented``).
     """
-    h = history(spark, base_dir)
-    busiest = h.groupBy("card_id").count().agg(F.max("count")).first()[0] or 0
-    segment_days = 1.0 if busiest > hot_card_rows else None
-    return D.replay(M.parsed_rows(TB.tx_messages(spark, base_dir)), h, segment_days=segment_days)
+    return D.replay(M.parsed_rows(TB.tx_messages(spark, base_dir)), history(spark, base_dir), segment_days=segment_days)
 
 
 def detect_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:

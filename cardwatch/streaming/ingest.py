@@ -61,8 +61,8 @@ def ingest_rows(records: DataFrame, watermark_delay: str = "5 seconds") -> DataF
     rows = df.select(
         *MESSAGE_KEY,
         keep.alias("_keep"),
-        J.get_string(vv, "card_id").alias("card_id"),
-        J.get_string(vv, "user_id").alias("user_id"),
+        J.plain_text(vv, "card_id").alias("card_id"),
+        J.plain_text(vv, "user_id").alias("user_id"),
         J.rounded_decimal(vv, "location_1", 10, 6).alias("location_1"),
         J.rounded_decimal(vv, "location_2", 10, 6).alias("location_2"),
         J.truncated_int(vv, "amount").alias("amount"),

@@ -3,6 +3,8 @@
 import bruteforce as B
 from pyspark.sql import functions as F
 
+from cardwatch.functions import jsonfields as J
+from cardwatch.functions.timeparts import ms_to_timestamp
 from cardwatch.operators import messages as M
 from cardwatch.sources import tables as TB
 
@@ -85,3 +87,21 @@ def test_unknown_key_census_matches_python(spark, odd_dir):
             expected.update(k for k in obj if k not in B.REQUIRED)
     got = {r.key_name: r.messages for r in M.unknown_key_census(TB.tx_messages(spark, odd_dir)).collect()}
     assert got == dict(expected)
+
+
+def test_whole_text_must_be_one_value(spark):
+    good = ['{"a": 1}', ' {"a": [1, 2]} \n', '{"a": "]"}']
+    bad = ['{"a": 1} {"a": 2}', '{"a": 1} junk }', "12 abc", '{"a": 1}] x', '{"a": 1}} x', '{"a": 1}, null', "1],[2", "", '{"a": 1']
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", J.parse_strict(F.col("t")).isNotNull())
+    assert {t for t, ok in df.collect() if ok} == set(good)
+
+
+def test_ids_in_plain_digits(spark):
+    values = {"1e3": "1000", "1e25": "1" + "0" * 25, "12.50": "12.5", "7": "7", '"x1"': "x1", "100": "100"}
+    df = spark.createDataFrame([('{"id": ' + v + "}", t) for v, t in values.items()], "j string, due string")
+    assert all(r[0] == r[1] for r in df.select(J.plain_text(J.parse_strict(F.col("j")), "id"), "due").collect())
+
+
+def test_times_up_to_the_year_9999(spark):
+    df = spark.createDataFrame([(253402300799999.0,), (253402300800000.0,), (1e14,)], "ms double").select(F.unix_millis(ms_to_timestamp(F.col("ms"))))
+    assert [r[0] for r in df.collect()] == [253402300799999, None, 10**14]

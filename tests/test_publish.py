@@ -61,16 +61,24 @@ def test_bursts_have_their_sizes_and_shapes(spark, small_dir):
     injected = I.inject_anomalies(I.history_traffic(TB.card_history(spark, small_dir)), rate_percent=30)
     sizes = {r.scenario: r.n for r in injected.where("scenario > 0").groupBy("scenario", "seq").count().groupBy("scenario").agg(F.max("count").alias("n")).collect()}
     assert all(n == 1 for n in sizes.values())  # every (scenario, seq) is one row
-    per_burst = injected.where("scenario > 0").groupBy("scenario", (F.col("seq") / 16).cast("long").alias("b")).count()
+    per_burst = injected.where("scenario > 0").groupBy("scenario", "card_id", F.expr("seq div 16")).count()
     got = {r.scenario: r["max(count)"] for r in per_burst.groupBy("scenario").agg(F.max("count")).collect()}
     for k, (_, rows) in I.SCENARIOS.items():
-        if k in got:
-            assert got[k] == rows
+        assert got[k] == rows
     micro = injected.where("scenario = 7").select("amount").collect()
     assert all(r.amount <= 1 for r in micro)
     assert injected.select("card_id", "seq").distinct().count() == injected.count()
 
 
+def test_scenarios_are_equally_likely_and_no_row_is_lost(spark, mid_dir):
+    history = TB.card_history(spark, mid_dir)
+    injected = I.inject_anomalies(I.history_traffic(history), rate_percent=30)
+    bursts = {r.scenario: r["count"] for r in injected.where("burst_position = 0").groupBy("scenario").count().collect()}
+    assert sum(bursts.values()) == history.count()
+    planted = [bursts[k] for k in I.SCENARIOS]
+    assert min(planted) > 0.7 * sum(planted) / len(planted) and max(planted) < 1.3 * sum(planted) / len(planted)
+
+
 def test_planted_scenarios_are_detected(spark, small_dir):
     out = jobs.inject_and_detect(spark, small_dir)
     planted = out.where("scenario > 0").agg(F.sum("rows")).first()[0]
