@@ -249,15 +249,13 @@ def detect_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.snapshot_of_topic(TB.tx_messages(spark, base_dir), history(spark, base_dir))
 
 
-SEGMENT_DAYS = 7.0
-
-
-def detect_replay(spark: SparkSession, base_dir: str, segment_days: float = SEGMENT_DAYS) -> DataFrame:
+def detect_replay(spark: SparkSession, base_dir: str, segment_days: float | None = None) -> DataFrame:
     """Closed-loop replay over the whole topic, seeded by the stored history.
 
-    Every card's timeline is cut into segments of ``segment_days`` that are
-    folded in parallel until their start profiles agree, so no task ever holds
-    more than one segment of a busy card (see ``detect.replay_segmented``).
+    Each card is folded in one task that streams its rows. With
+    ``segment_days`` every card's timeline is cut into segments folded in
+    parallel until their start profiles agree: the same labels for more work,
+    worth it when single cards have very many rows (see ``detect.replay_segmented``).
     """
     return D.replay(M.parsed_rows(TB.tx_messages(spark, base_dir)), history(spark, base_dir), segment_days=segment_days)
 
