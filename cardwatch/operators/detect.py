@@ -27,7 +27,7 @@ from cardwatch.config import DEFAULT_CONFIG, DetectorConfig
 from cardwatch.operators import fold as fold_mod
 from cardwatch.operators import profile as P
 from cardwatch.operators.rules import baseline_flags, classify
-from cardwatch.operators.messages import unique_valid
+from cardwatch.operators.messages import spread_invalid, unique_valid
 from cardwatch.operators.windows import ARRIVAL_ORDER, assign_windows, row_features, windowed_messages
 
 BASELINE_FREE = ["freq", "limit", "micro", "card_copy", "rounded", "identical"]
@@ -211,9 +211,10 @@ def prefix_profiles(rows: DataFrame) -> DataFrame:
 
 
 def point_in_time(history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Re-label the history's own rows (those with a time): 10-second windows on
+    """Re-label the history's own rows: 10-second windows on
     ``transaction_time``, rows visited in time order, each window judged
-    against the normal rows stored before it."""
+    against the normal rows stored before it. Rows without a time belong to no
+    window; they are returned without a window, flags or label."""
     traffic = _history_as_traffic(history)
     feats = row_features(assign_windows(traffic, cfg, "broker_time"), cfg, HISTORY_ORDER)
     prof = prefix_profiles(feats)
@@ -221,7 +222,14 @@ def point_in_time(history: DataFrame, cfg: DetectorConfig = DEFAULT_CONFIG) -> D
     j = feats.join(base, ["card_id", "window_start"], "left")
     out = classify(j, cfg)
     cols = [c for c in OUTPUT_COLUMNS if c not in ("kafka_partition", "kafka_offset", "broker_time")]
-    return out.select(*cols, F.col("anomaly_flag").alias("stored_flag"))
+    timeless = history.where(F.col("transaction_time").isNull()).select(
+        "card_id",
+        "user_id",
+        *[F.col(c).cast("double").alias(c) for c in ("location_1", "location_2", "amount", "transaction_time")],
+        "card_limit",
+        F.col("anomaly_flag").alias("stored_flag"),
+    )
+    return out.select(*cols, F.col("anomaly_flag").alias("stored_flag")).unionByName(timeless, allowMissingColumns=True)
 
 
 # -- closed loop ---------------------------------------------------------------
@@ -330,6 +338,8 @@ def replay(
         return replay_segmented(tx, history, segment_days, cfg, time_col, order, keep)
     order = order or ARRIVAL_ORDER
     seed = seed_parts(history)
+    if "_valid" in tx.columns:
+        tx = spread_invalid(tx)
     by_card = tx.repartition(partitions, "card_id") if partitions else tx.repartition("card_id")
     if "_valid" in tx.columns:
         # raw parsed records: collapse copies inside the card partitioning

@@ -29,6 +29,7 @@ from cardwatch.functions import jsonfields as J
 from cardwatch.functions.timeparts import epoch_ms, ms_to_timestamp, utc_day
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
+STAND_IN_CARDS = 1024
 
 VALID = "valid"
 REASONS = ("empty", "malformed", "not_object", "missing", "type")
@@ -107,6 +108,16 @@ def parsed_rows(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     return with_status(raw).select(*PARSED_COLUMNS, *raw_value, valid)
 
 
+def spread_invalid(rows: DataFrame) -> DataFrame:
+    """Give messages without a card one of many stand-in card ids.
+
+    Such messages are never valid and are dropped after the rows were shuffled
+    by card; until then they must not all meet in one task.
+    """
+    stand_in = (-1 - F.pmod(F.hash(*MESSAGE_KEY), F.lit(STAND_IN_CARDS))).cast("int")
+    return rows.withColumn("card_id", F.coalesce("card_id", stand_in))
+
+
 def unique_valid(rows: DataFrame, partition_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per valid message from :func:`parsed_rows` output.
 
@@ -137,9 +148,15 @@ def quarantine_card_messages(raw: DataFrame) -> DataFrame:
     return one_per_message(df).where(F.col("reason") != F.lit(VALID))
 
 
-def split_card_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Route messages to (valid rows, quarantine rows) from one parse."""
-    return parse_card_messages(raw), quarantine_card_messages(raw)
+def route_card_messages(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and store both the typed rows of valid messages and, beside
+    them, the quarantine table; returns the two as stored under ``path``."""
+    valid = F.col("status") == F.lit(VALID)
+    rejected = [F.when(~valid, F.col(c)).alias(name) for c, name in (("value", "value"), ("status", "reason"))]
+    rows = one_per_message(with_status(raw).select(*PARSED_COLUMNS, *rejected, valid.alias("valid")))
+    rows.write.partitionBy("valid").parquet(path)
+    stored = raw.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where("valid").select(*PARSED_COLUMNS), stored.where("NOT valid").select(*MESSAGE_KEY, "broker_time", "value", "reason")
 
 
 def message_quality_daily(raw: DataFrame) -> DataFrame:

@@ -108,14 +108,9 @@ def profile_aggs() -> list[Column]:
     ]
 
 
-def _finish_parts(g: DataFrame) -> DataFrame:
-    return g
-
-
 def profile_parts(history: DataFrame) -> DataFrame:
     """Per-card profile parts of the normal history rows."""
-    g = with_units(normal_history(history)).groupBy("card_id").agg(*profile_aggs())
-    return _finish_parts(g)
+    return with_units(normal_history(history)).groupBy("card_id").agg(*profile_aggs())
 
 
 def _ratio(num: Column, den: Column) -> Column:

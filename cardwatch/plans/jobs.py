@@ -46,8 +46,10 @@ def labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_card_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid transaction messages as typed rows."""
-    return valid_messages(spark, base_dir)
+    """Valid transaction messages as typed rows; all others are written to a
+    quarantine table, with the reason, instead of failing the job."""
+    valid, _ = M.route_card_messages(TB.tx_messages(spark, base_dir), storage.run_dir(spark, "card_messages"))
+    return valid
 
 
 def quarantine_card_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def test_normal_rows_form_a_prefix_and_one_label_per_message(spark, small_dir):
 def test_point_in_time_uses_only_earlier_windows(spark, small_dir):
     hist = TB.card_history(spark, small_dir)
     out = D.point_in_time(hist)
-    assert out.count() == hist.where(F.col("transaction_time").isNotNull()).count()
+    assert out.count() == hist.count()
+    assert out.where("window_start IS NULL").count() == hist.where("transaction_time IS NULL").count()
     # the first window of every card has no earlier normal rows: cold baseline
     first = out.groupBy("card_id").agg(F.min("window_start").alias("window_start"))
     cold = out.join(first, ["card_id", "window_start"])

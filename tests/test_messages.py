@@ -105,3 +105,19 @@ def test_ids_in_plain_digits(spark):
 def test_times_up_to_the_year_9999(spark):
     df = spark.createDataFrame([(253402300799999.0,), (253402300800000.0,), (1e14,)], "ms double").select(F.unix_millis(ms_to_timestamp(F.col("ms"))))
     assert [r[0] for r in df.collect()] == [253402300799999, None, 10**14]
+
+
+def test_rejected_messages_are_stored_in_quarantine(spark, odd_dir, scratch):
+    raw = TB.tx_messages(spark, odd_dir)
+    valid, rejected = M.route_card_messages(raw, f"{scratch}/messages")
+    for stored, direct in ((valid, M.parse_card_messages(raw)), (rejected, M.quarantine_card_messages(raw))):
+        assert stored.columns == direct.columns
+        rows = sorted(stored.collect(), key=str)
+        assert rows and rows == sorted(direct.collect(), key=str)
+
+
+def test_messages_without_a_card_are_spread(spark):
+    rows = spark.range(5000).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "IF(id < 10, 7, NULL) AS card_id")
+    spread = M.spread_invalid(rows).groupBy("card_id").count().collect()
+    assert {r["card_id"]: r["count"] for r in spread}[7] == 10
+    assert max(r["count"] for r in spread) < 50

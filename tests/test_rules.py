@@ -8,12 +8,15 @@ cold start.
 
 from datetime import datetime, timezone
 
+import bruteforce as B
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.config import RULES
 from cardwatch.operators import detect as D
 from cardwatch.operators import fold as FD
 from cardwatch.operators import rules as R
+from cardwatch.plans import jobs
 
 T0 = int(datetime(2024, 1, 1, tzinfo=timezone.utc).timestamp() * 1_000_000)
 BASE = (100.0, 50.0, 20.0, 7500.0, 1500)
@@ -140,3 +143,12 @@ def test_window_boundary_splits_burst(spark):
     out = D.replay(tx, empty).orderBy("kafka_offset").collect()
     assert [r.anomaly_name for r in out] == ["none"] * 3
     assert [r.n for r in out] == [2, 2, 1]
+
+
+def test_rule_jobs_match_the_definitions(spark, odd_dir):
+    expected = B.rule_hits(jobs.valid_messages(spark, odd_dir).collect(), jobs.history(spark, odd_dir).collect())
+    for rule in RULES:
+        rows = getattr(jobs, f"rule_{rule}")(spark, odd_dir).collect()
+        got = {(r.kafka_partition, r.kafka_offset) for r in rows}
+        assert len(got) == len(rows) and got == expected[rule], rule
+    assert sum(map(bool, expected.values())) >= 8  # the table has something to find for most rules
