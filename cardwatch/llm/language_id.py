@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .lookup import lookup_table
 from .ngrams import profiles
 
 BITS = 12
@@ -74,7 +75,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
 
     share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 40)) / float(1 << 40)
-    drawn = labelled.join(share, "lang").where(draw < F.col("share")).select("text", "lang")
+    drawn = labelled.join(lookup_table(share), "lang").where(draw < F.col("share")).select("text", "lang")
 
     def vectors(batches):
         for b in batches:

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import cut_lineage
+from .lookup import lookup_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 64  # documents that meet in one group, on average
 MOST_COPIES = 3
 SIZE_CLASSES_PER_DOUBLING = 4
-BROADCAST_ROWS = 50_000  # tables of sources or size classes are broadcast up to this length
 
 
 def word_count(text: Column) -> Column:
@@ -103,15 +103,9 @@ def _level(units: DataFrame, keys: list[str], seed: int) -> DataFrame:
     return groups.select("source", end.alias("end")).select("source", "end.id", "end.size", "end.p", "end.taken")
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """A table with one row per source or size class, to be broadcast if it is short; otherwise Spark joins it by a shuffle."""
-    table = cut_lineage(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _grouped(units: DataFrame, by: list[str], seed: int) -> DataFrame:
     """Deal the units of each ``by`` into groups of about GROUP."""
-    n = _sized(units.groupBy(*by).agg(F.ceil(F.count("*") / GROUP).alias("groups")))
+    n = lookup_table(units.groupBy(*by).agg(F.ceil(F.count("*") / GROUP).alias("groups")))
     return units.join(n, by).select(*units.columns, F.pmod(F.xxhash64(F.lit(seed), "id"), "groups").alias("group"))
 
 
@@ -141,7 +135,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     # "0" before every name and "1" for null: a key without nulls that sorts null last
     name = F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1"))
     sizes = cut_lineage(docs.select(F.col(key).cast("long").alias("id"), name.alias("source"), word_count(F.col(text).cast("string")).alias("size")))
-    targets = _sized(source_targets(sizes, weights))
+    targets = lookup_table(source_targets(sizes, weights))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = sizes.join(targets, "source").select("id", "source", "size", "source_size", "target", F.round(rate, 12).alias("rate"))
     fractions = rated.withColumn("p", F.col("rate") - F.floor("rate")).where("size > 0 AND p > 0 AND id IS NOT NULL").select("source", "id", "size", "p")
