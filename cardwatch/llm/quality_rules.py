@@ -138,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     known = labels.select(F.col(key).alias("_id"), F.col(quality).cast("int").alias("_good")).dropna().dropDuplicates(["_id"])
     share = known.groupBy("_good").agg((F.lit(sample / 2) / F.count("*")).alias("_share"))
     known = known.join(share, "_good").where(F.pmod(F.xxhash64("_id", F.lit(3)), F.lit(1 << 40)) / float(1 << 40) < F.col("_share"))
-    drawn = docs.select(F.col(key).alias("_id"), F.col(text).cast("string").alias("_text")).join(known, "_id").select("_id", "_text", "_good")
+    drawn = docs.select(F.col(key).alias("_id"), F.col(text).cast("string").alias("_text")).join(F.broadcast(known), "_id").select("_id", "_text", "_good")  # known: the sample's ids
 
     def sequences(batches):
         for b in batches:
