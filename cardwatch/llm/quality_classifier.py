@@ -8,8 +8,9 @@ hashed character n-grams, which also judges documents on which the heuristics
 are silent or divided.
 
 Votes are counted over all documents; the scorer is fitted on about ``sample``
-of them, drawn by a hash of the text. Null, blank and empty texts count as bad:
-score 0.
+distinct texts, drawn by their hash. A text with many copies counts once there, as
+it would otherwise outweigh all others whenever it is drawn. Null, blank and empty
+texts count as bad: score 0.
 """
 
 from __future__ import annotations
@@ -144,7 +145,8 @@ def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Model:
                 yield pa.RecordBatch.from_arrays([pa.array(good[row : row + len(v)]), pa.array([x.tobytes() for x in v], pa.binary())], names=["good", "vector"])
 
     draw = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 40)) / float(1 << 40)
-    rows = docs.where(draw < sample / max(counts.sum(), 1)).mapInArrow(examples, "good double, vector binary").orderBy("vector", "good").collect()  # the sample: 8 KB each
+    texts = docs.agg(F.approx_count_distinct("text")).first()[0]
+    rows = docs.where(draw < sample / max(texts, 1)).distinct().mapInArrow(examples, "good double, vector binary").orderBy("vector", "good").collect()  # the sample: 8 KB each
     x = np.stack([np.frombuffer(r["vector"], np.float16) for r in rows]).astype(np.float32) if rows else np.zeros((0, 1 << BITS), np.float32)
     return Model(labellers, train_scorer(x, np.array([r["good"] for r in rows], np.float32)))
 

@@ -44,6 +44,25 @@ def test_quality_scores(spark, mid_dir, odd_docs, no_docs):
     assert quality_classifier.score(no_docs, quality_classifier.fit(no_docs)).count() == 0
 
 
+def test_quality_of_a_table_of_copies(spark):
+    """The scorer learns from the distinct texts, however many copies each has."""
+    # made-up texts: plain sentences and strings of signs
+    story = (
+        "Every morning the people of town {0} walk down to the old market, where farmers sell bread, apples and fresh cheese. "
+        "Some of them stay for coffee and talk about weather, work or children until noon. In winter most stalls close early, "
+        "because snow often blocks both roads over the hills. Last year a young baker opened her shop beside our small library, "
+        "and now visitors come from other villages as well. She bakes dark rye loaves, sweet rolls with cinnamon, and pies. "
+        "On Sundays everything is quiet; only bells ring, and dogs sleep in front of warm doors."
+    )
+    good = lambda i: story.format(i)
+    bad = lambda i: f"#{i} $$ %% || <<>> ## {{}} ** " * 12
+    texts = spark.createDataFrame([(i, good(i) if i % 2 else bad(i)) for i in range(8)], "i long, text string")
+    docs = texts.join(spark.range(500).withColumnRenamed("id", "copy")).select((F.col("copy") * 8 + F.col("i")).alias("doc_id"), "text")
+    model = quality_classifier.fit(docs, sample=40)
+    assert model.weights.any()
+    assert {(r.doc_id % 2 == 1, r.kept) for r in quality_classifier.score(docs, model).collect()} == {(True, True), (False, False)}
+
+
 def luhn(digits):
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
