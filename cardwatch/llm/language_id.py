@@ -7,7 +7,7 @@ the most similar centroid by cosine, and is rejected if even that one is too
 far away.
 
 Document frequencies are counted over all labelled texts; centroids are fitted
-on about ``sample`` texts of each language, drawn by a hash of the text. Null
+on about ``sample`` distinct texts of each language, drawn by their hash. Null
 texts and texts without a letter are ``und``, as is everything if nothing is
 labelled; they are rejected with score 0.
 """
@@ -73,9 +73,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
         seen[feature] = n
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + np.float32(0.1)
 
-    share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
+    share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.approx_count_distinct("text")).alias("share"))
     draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 40)) / float(1 << 40)
-    drawn = labelled.join(lookup_table(share), "lang").where(draw < F.col("share")).select("text", "lang")
+    drawn = labelled.join(lookup_table(share), "lang").where(draw < F.col("share")).select("text", "lang").distinct()
 
     def vectors(batches):
         for b in batches:

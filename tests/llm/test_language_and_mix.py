@@ -24,6 +24,14 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert language_id.identify(no_docs, language_id.fit(odd_docs)).count() == 0
 
 
+def test_languages_of_copied_texts(spark):
+    """Every labelled language is learnt, also from many copies of few texts."""
+    few = [(f"{a} {b}", lang) for lang, a, b in (("en", "the house", "is old"), ("de", "das Haus", "ist alt"), ("fr", "la maison", "est vieille"), ("es", "la casa", "es vieja"))]
+    docs = spark.createDataFrame(few, "text string, lang string").join(spark.range(2000)).select("text", "lang")
+    model = language_id.fit(docs, sample=2)
+    assert model.languages == ["de", "en", "es", "fr"]
+
+
 def targets(sizes):
     """Share by weight; what stops at three times its source is shared again."""
     names = sorted(k for k in sizes if k is not None) + [k for k in sizes if k is None]
