@@ -4,7 +4,9 @@ A text is a vector of hashed character n-grams, weighted by TF-IDF and scaled
 to length one. Each language's labelled texts are clustered, so that a language
 with several kinds of text has a centroid for each. A text gets the language of
 the most similar centroid by cosine, and is rejected if even that one is too
-far away.
+far away: farther than nearly all labelled texts of its length are from the other
+texts of their language. Length here is the number of different n-grams, on which
+the cosine depends; short texts are measured on excerpts of the labelled ones.
 
 Document frequencies are counted over all labelled texts; centroids are fitted
 on about ``sample`` distinct texts of each language, drawn by their hash. Null
@@ -14,6 +16,7 @@ labelled; they are rejected with score 0.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +30,10 @@ from .ngrams import profiles
 BITS = 12
 SAMPLE = 600
 CENTROIDS = 4
-LEAST_SIMILARITY = 0.03
+REJECTED = 0.005  # share of the labelled texts of a length that may be left aside as odd ones
+MARGIN = 0.75  # how much less similar than the rest a text may be, as a sample does not show every kind of text
+MEASURED = 50  # similarities that a threshold takes; lengths with fewer use that of the next shorter one
+LENGTHS = BITS + 2  # classes, a doubling each
 UNKNOWN = "und"
 
 
@@ -48,15 +54,44 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres.astype(np.float32)
 
 
+def _length_class(counts: np.ndarray) -> np.ndarray:
+    return np.frexp((counts > 0).sum(1))[1]
+
+
+def similarity_to_others(some: np.ndarray, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Cosine of each of ``some``, taken from the text of the same row of ``vectors``, to the nearest centroid without that text; -1 if there is none."""
+    nearest, rows = (vectors @ centres.T).argmax(1), np.arange(len(vectors))
+    sums = np.stack([vectors[nearest == i].sum(0) for i in range(len(centres))])
+    others = sums[nearest] - vectors
+    size = np.linalg.norm(others, axis=1)
+    similar = some @ centres.T
+    similar[rows, nearest] = np.where(size > 1e-3, (some * others).sum(1) / np.maximum(size, 1e-3), -1)
+    return similar.max(1)
+
+
+def least_similarities(lengths: np.ndarray, similar: np.ndarray) -> np.ndarray:
+    """The threshold of every length class."""
+    least = np.zeros(LENGTHS)
+    for k in range(1, LENGTHS):
+        own = similar[lengths == k]
+        least[k] = MARGIN * np.quantile(own, REJECTED) if len(own) >= MEASURED else least[k - 1]
+    return least
+
+
+def _excerpt(text: str) -> str:
+    """4 to 512 characters from the middle of a text, how many depends on the text."""
+    return text[len(text) // 3 :][: 4 << zlib.crc32(text.encode("utf-8", "replace")) % 8]
+
+
 @dataclass(frozen=True)
 class Model:
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
-    least_similarity: float
+    least_similarity: np.ndarray  # by length class
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE, centroids: int = CENTROIDS, least_similarity: float = LEAST_SIMILARITY) -> Model:
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE, centroids: int = CENTROIDS) -> Model:
     """Learn from the rows that have a text and a language."""
     labelled = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
 
@@ -79,18 +114,33 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
 
     def vectors(batches):
         for b in batches:
-            for row, counts, _ in profiles(b.column(0), BITS, True):
-                v = [x.tobytes() for x in _vectors(counts, idf)]
-                yield pa.RecordBatch.from_arrays([b.column(1).slice(row, len(v)), pa.array(v, pa.binary())], names=["lang", "vector"])
+            excerpts = pa.array([_excerpt(x) for x in b.column(0).to_pylist()], pa.string())
+            for column, whole in ((b.column(0), True), (excerpts, False)):
+                for row, counts, lettered in profiles(column, BITS, True):
+                    v = [x.tobytes() for x in _vectors(counts, idf)]
+                    length = np.where(lettered, _length_class(counts), 0)
+                    yield pa.RecordBatch.from_arrays(
+                        [b.column(1).slice(row, len(v)), b.column(2).slice(row, len(v)), pa.array([whole] * len(v)), pa.array(length, pa.int32()), pa.array(v, pa.binary())],
+                        names=["lang", "id", "whole", "length", "vector"],
+                    )
 
     def centres(rows: pa.Table) -> pa.Table:
         v = np.stack([np.frombuffer(x, np.float32) for x in rows["vector"].to_pylist()])
-        found = cluster(v[np.lexsort(v[:, :8].T)], centroids)  # in an order that does not depend on the partitions
-        return pa.table({"lang": [rows["lang"][0].as_py()] * len(found), "centroid": [c.tobytes() for c in found]})
-
-    rows = drawn.mapInArrow(vectors, "lang string, vector binary").groupBy("lang").applyInArrow(centres, "lang string, centroid binary").orderBy("lang", "centroid").collect()  # a few per language
+        ids, whole, length = (rows[c].to_numpy() for c in ("id", "whole", "length"))
+        order = np.lexsort((ids, whole))  # does not depend on the partitions
+        parts, texts = np.split(order, 2)
+        found = cluster(v[texts], centroids)
+        lengths = np.concatenate((length[texts], length[parts]))
+        similar = np.concatenate([similarity_to_others(v[some], v[texts], found) for some in (texts, parts)])
+        known = (lengths > 0) & (similar >= 0)
+        measured = np.stack((lengths[known], similar[known])).astype(np.float32).tobytes()
+        return pa.table({"lang": [rows["lang"][0].as_py()] * len(found), "centroid": [c.tobytes() for c in found], "measured": [measured, *[b""] * (len(found) - 1)]})
+
+    drawn = drawn.withColumn("id", F.xxhash64("text"))
+    rows = drawn.mapInArrow(vectors, "lang string, id long, whole boolean, length int, vector binary").groupBy("lang").applyInArrow(centres, "lang string, centroid binary, measured binary").orderBy("lang", "centroid").collect()  # a few per language
     matrix = np.stack([np.frombuffer(r["centroid"], np.float32) for r in rows]) if rows else np.zeros((0, 1 << BITS), np.float32)
-    return Model([r["lang"] for r in rows], matrix, idf, least_similarity)
+    measured = np.concatenate([np.zeros((2, 0), np.float32), *(np.frombuffer(r["measured"], np.float32).reshape(2, -1) for r in rows)], axis=1)
+    return Model([r["lang"] for r in rows], matrix, idf, least_similarities(*measured))
 
 
 def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -108,7 +158,7 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
                     best, score = np.where(lettered, similar.argmax(1), best), np.where(lettered, similar.max(1), 0.0)
                 score = np.clip(score, 0, 1).astype(float)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0).slice(row, len(counts)), pa.array(names[best], pa.string()), pa.array(score), pa.array((best == len(names) - 1) | (score < m.least_similarity))],
+                    [b.column(0).slice(row, len(counts)), pa.array(names[best], pa.string()), pa.array(score), pa.array((best == len(names) - 1) | (score < m.least_similarity[_length_class(counts)]))],
                     names=[key, "lang_pred", "score", "rejected"],
                 )
 

@@ -24,6 +24,23 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert language_id.identify(no_docs, language_id.fit(odd_docs)).count() == 0
 
 
+def test_rejects_languages_not_learnt(spark, mid_dir):
+    docs = jobs.documents(spark, mid_dir).where("lang IS NOT NULL")
+    rejected = lambda found: found.agg(F.avg(F.col("rejected").cast("int"))).first()[0]
+    model = language_id.fit(docs.where(~jobs.held_out() & (F.col("lang") != "fr")))
+    assert rejected(language_id.identify(docs.where("lang = 'fr'"), model)) > 0.5
+    assert rejected(language_id.identify(docs.where(jobs.held_out() & (F.col("lang") != "fr")), model)) < 0.03
+    short = docs.where(jobs.held_out() & (F.col("lang") != "fr") & (F.length("text") > 140)).withColumn("text", F.substring("text", 100, 40))
+    assert rejected(language_id.identify(short, model)) < 0.03
+    other = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。",
+    ]
+    texts = spark.createDataFrame([*enumerate(other)], "doc_id long, text string")
+    assert rejected(language_id.identify(texts, model)) == 1
+
+
 def test_languages_of_copied_texts(spark):
     """Every labelled language is learnt, also from many copies of few texts."""
     few = [(f"{a} {b}", lang) for lang, a, b in (("en", "the house", "is old"), ("de", "das Haus", "ist alt"), ("fr", "la maison", "est vieille"), ("es", "la casa", "es vieja"))]
