@@ -2,7 +2,9 @@
 
 ``run(spark, base_dir)`` takes ``documents.parquet`` through all stages. Each
 stage gets what the one before it kept, written and read again, so a lost
-executor costs at most one stage.
+executor costs at most one stage. The first stage numbers the rows, and the others
+decide by that number, so rows without an id or with that of another are
+treated like any other.
 """
 
 from __future__ import annotations
@@ -14,33 +16,38 @@ from cardwatch.llm import bpe, exact_dedup, jobs, language_id, mixing, simhash
 from cardwatch.sources.storage import run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+NUMBERED = ["row_id", *COLUMNS]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones have; null texts and unknown languages go."""
-    found = language_id.identify(docs, language_id.fit(docs.where(~jobs.held_out())))
-    return docs.join(found.where("NOT rejected").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    rows = docs.select(F.struct(COLUMNS).alias("row"), "text")
+    found = language_id.identify(rows, language_id.fit(docs.where(~jobs.held_out())), key="row")
+    return found.where("NOT rejected").select(F.monotonically_increasing_id().alias("row_id"), "row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The latest of each group of equal texts."""
+    """The latest of each group of equal texts, once; one without an id only if all are."""
     middle = docs.agg((F.min("doc_id") / 2 + F.max("doc_id") / 2).cast("long")).first()[0] or 0
-    found = exact_dedup.duplicates(docs.where(F.col("doc_id") <= middle), docs.where(F.col("doc_id") > middle))
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    earlier = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    kept = exact_dedup.duplicates(docs.where(earlier), docs.where(~earlier)).where("kept").select(F.col("doc_id").alias("id"), "text_sha256")
+    rows = docs.groupBy("doc_id", exact_dedup.text_digest(F.col("text")).alias("digest")).agg(F.min("row_id").alias("row_id"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("text_sha256")), "left_semi")
+    return docs.join(rows.select("row_id"), "row_id", "left_semi").select(NUMBERED)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group with nearly the same fingerprint."""
-    found = simhash.near_duplicates(docs, shingle=4, radius=4)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    found = simhash.near_duplicates(docs, shingle=4, radius=4, key="row_id")
+    return docs.join(found.where("row_id = component_id").select("row_id"), "row_id", "left_semi").select(NUMBERED)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """As many copies of each document as the mix takes; one document of each source may end with a cut copy."""
-    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", "copies", "extra_words")
+    taken = mixing.mix_sources(docs, key="row_id").where("taken > 0").select("row_id", "copies", "extra_words")
     part = F.when(F.col("extra_words") > 0, F.array(mixing.first_words(F.col("text"), F.col("extra_words")))).otherwise(F.array())
     texts = F.concat(F.array_repeat("text", F.col("copies")), part)
-    copies = docs.join(taken, "doc_id").select("doc_id", F.explode(texts).alias("text"), "lang", "source")
+    copies = docs.join(taken, "row_id").select("doc_id", F.explode(texts).alias("text"), "lang", "source")
     return copies.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
