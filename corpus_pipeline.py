@@ -43,11 +43,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """As many copies of each document as the mix takes; one document of each source may end with a cut copy."""
-    taken = mixing.mix_sources(docs, key="row_id").where("taken > 0").select("row_id", "copies", "extra_words")
-    part = F.when(F.col("extra_words") > 0, F.array(mixing.first_words(F.col("text"), F.col("extra_words")))).otherwise(F.array())
-    texts = F.concat(F.array_repeat("text", F.col("copies")), part)
-    copies = docs.join(taken, "row_id").select("doc_id", F.explode(texts).alias("text"), "lang", "source")
+    """As many copies of each document as the mix takes, all whole.
+
+    Where the mix takes a part of one more copy, that copy is taken with the part's size as its probability.
+    """
+    draw = F.pmod(F.xxhash64("row_id", F.lit(13)), F.lit(1 << 40)) / float(1 << 40)
+    one_more = (draw * F.col("size") < F.col("extra_words")).cast("int")
+    taken = mixing.mix_sources(docs, key="row_id").where("taken > 0").select("row_id", (F.col("copies") + one_more).alias("copies"))
+    copies = docs.join(taken, "row_id").select("doc_id", F.explode(F.array_repeat("text", F.col("copies"))).alias("text"), "lang", "source")
     return copies.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 

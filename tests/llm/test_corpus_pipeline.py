@@ -34,3 +34,10 @@ def test_every_row_is_decided_once(spark, run_stages):
     stages = [corpus_pipeline.known_language, corpus_pipeline.without_copies, corpus_pipeline.without_near_copies, corpus_pipeline.mixed]
     found = run_stages(docs, stages)
     assert sorted((r.text, r.doc_id) for r in found) == sorted(zip(texts, ids))
+
+
+def test_mix_takes_whole_texts(spark, run_stages):
+    texts = made_up_texts(40)
+    docs = spark.createDataFrame([(i, i, t, "en", "abc"[i % 3], len(t)) for i, t in enumerate(texts)], "row_id long, doc_id long, text string, lang string, source string, n_chars long")
+    found = run_stages(docs, [corpus_pipeline.mixed])
+    assert found and all(r.text == texts[r.doc_id] for r in found)
