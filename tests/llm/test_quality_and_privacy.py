@@ -95,6 +95,17 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert pii.find_personal_data(no_docs).count() == 0
 
 
+def test_iban_before_other_words(spark):
+    # example numbers from the IBAN registry, and words made up for the test
+    ibans = ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "SE45 5000 0000 0583 9825 7466", "PL61109010140000071219812874", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    texts = [f"é {i}{after}" for i in ibans for after in (" BIC CAIXESBB", " 12", " EUR 500", ".", "")]
+    docs = spark.createDataFrame([*enumerate(texts), (99, " ".join(ibans))], "doc_id long, text string")
+    found = {r[0]: r[1] for r in pii.find_personal_data(docs, kinds=pii.MORE_KINDS).select("doc_id", pii.span_list(F.col("findings"), pii.MORE_KINDS)).collect()}
+    starts = [sum(len(x) + 1 for x in ibans[:k]) for k in range(len(ibans))]
+    assert found.pop(99) == ",".join(f"iban:{a}:{a + len(i)}" for a, i in zip(starts, ibans))
+    assert found == {n: f"iban:2:{2 + len(ibans[n // 5])}" for n in range(len(texts))}
+
+
 def test_secret_scan(spark, odd_docs, no_docs):
     # made-up credentials and look-alikes: digests of small numbers
     n = spark.range(600).select(F.sha1(F.col("id").cast("string")).alias("value"), (F.col("id") % 2 == 0).alias("is_secret"))
