@@ -1,9 +1,12 @@
 """Find credentials in text: a pattern proposes, a random forest removes false findings.
 
-Any long run of key characters that contains a digit is a candidate. The forest
+Any long run of key characters that contains a digit is a candidate, and right
+after a telling name or an assignment also a shorter one or one without digits. An
+equals sign ends a name; only at the end of a value is it part of it. The forest
 looks at its length, at how often it changes between letters, digits and signs,
 at how much of it is made of dictionary words, at whether it is part of a path,
-and at the words next to it. It is trained on labelled findings.
+and at the words next to it. It is trained on labelled findings, best those that
+``candidates`` makes of labelled text.
 
 Null and empty texts have no candidates. Everything is DataFrame expressions and
 Spark's own random forest.
@@ -17,7 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*+[0-9])[A-Za-z0-9+/_=.-]{16,}+"
+_NAMED = r"(?<=(?i:token|secret|password|passwd|api.?key|access.?key|credentials?|auth|private.?key)(?:\x20is)?[\x20:=\"']{1,4})"
+_ASSIGNED = r"(?<=[=:]\x20{0,2}[\"']?)"
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_.-]{6})"
+    rf"(?:(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{{16,}}+|(?:{_ASSIGNED}|{_NAMED})[A-Za-z0-9+/_.-]++)={{0,2}}+"
+)
 CONTEXT_CHARS = 40
 # Parts of ordinary words and identifiers, enough to tell a name from a random string.
 DICTIONARY = (

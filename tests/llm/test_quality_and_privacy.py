@@ -116,3 +116,11 @@ def test_secret_scan(spark, odd_docs, no_docs):
     rows = {r.doc_id: r for r in secret_scan.scan(docs, model).collect()}
     assert [(s.start, s.end) for s in rows[1].secrets] == [(15, 55)] and (rows[2].n_candidates, rows[2].n_secrets) == (1, 0) and rows[3].n_candidates == 0
     assert secret_scan.scan(odd_docs, model).count() == 10 and secret_scan.scan(no_docs, model).count() == 0
+
+
+def test_secret_candidates(spark):
+    # made-up credentials
+    texts = ["a password=Xy12abCD34efGH56 b", 'password: "hunter2x"', "the password hunter2x", 'api_key = "AbCdEfGhIjKlMnOp"', "TOKEN=QUJDREVGR0hJSktMTU5PUA== x", "an ordinary sentence with longer words"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.value) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(0, 11, "Xy12abCD34efGH56"), (1, 11, "hunter2x"), (2, 13, "hunter2x"), (3, 11, "AbCdEfGhIjKlMnOp"), (4, 6, "QUJDREVGR0hJSktMTU5PUA==")}
