@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, language_id, mixing, pii, quality_classifier, quality_rules, simhash, substring_dedup
+from ..sources.storage import run_dir
+from . import alignment, bpe, collocations, exact_dedup, language_id, mixing, pii, quality_classifier, quality_rules, simhash, substring_dedup, token_files
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -18,9 +19,9 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
 
 
-def vocabulary_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,3 +83,20 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
     return simhash.near_duplicates(documents(spark, base_dir), shingle=4, radius=4)
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of the byte-level vocabulary and of the sentence-piece one match on every document."""
+    return alignment.align(documents(spark, base_dir), vocabulary_path(), vocabulary_path("piece_bpe_32k.model"))
+
+
+def token_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all token ids as compact files and read them back: where each document starts, its tokens and their checksum."""
+    folder = run_dir(spark, "tokens")
+    token_files.write_tokens(documents(spark, base_dir), vocabulary_path(), folder, end_id=2)
+    return token_files.read_checksums(spark, folder)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations.collocations(documents(spark, base_dir), least=10, longest=3, top=2000)
