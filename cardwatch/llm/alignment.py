@@ -32,6 +32,7 @@ from tokenizers import Tokenizer
 from .bpe import byte_symbols, read_vocabulary
 from .chunks import Known, chunked, gather, running
 from .tables import BlockNumbers, stored
+from .wordtokens import word_tokens
 
 BLOCK_BYTES = 16 << 20  # of text, about
 SPACE = "▁"  # stands for a space in pieces
@@ -48,13 +49,10 @@ class Aligner:
     """Aligns chunks that begin with a space."""
 
     def __init__(self, bytes_spec: str, pieces_model: bytes):
-        self.a = Tokenizer.from_str(bytes_spec)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True  # their strings are plain text
+        self.a = word_tokens(bytes_spec, special=False)
         self.b = SentencePieceProcessor(model_proto=pieces_model)
         byte_of = {s: b for b, s in byte_symbols().items()}
-        self.a_bytes = {i: bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t, i in self.a.get_vocab().items()}
+        self.a_bytes = {i: bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t, i in Tokenizer.from_str(bytes_spec).get_vocab().items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("pieces of this model reach over a space, so texts cannot be cut at spaces")
@@ -65,7 +63,7 @@ class Aligner:
     def align(self, chunks: list[bytes]) -> list[tuple | None]:
         """For each chunk: tokens of both, groups, groups as text, linked ids (``a << 32 | b``); None if its tokens do not spell it."""
         texts = [c.decode() for c in chunks]
-        a_lists = [e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)]
+        a_lists = [np.frombuffer(self.a.ids(t), np.uint32).tolist() for t in texts]
         b_lists = self.b.encode([t[1:] for t in texts], num_threads=1)  # it adds the first space itself
         return [self.one(*x) for x in zip(chunks, a_lists, b_lists)]
 

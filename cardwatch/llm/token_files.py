@@ -20,8 +20,7 @@ gives an empty folder that can be read. Other columns are ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .bpe import read_vocabulary
-from .chunks import Known, chunked, gather, running
+from .chunks import running
+from .wordtokens import word_tokens
 
 MAX_BITS = 18  # of a code; at most 25, so that a code and its offset in a byte fit in 32 bits
 STEP = 256  # tokens between two checkpoints
@@ -101,34 +101,18 @@ class Code:
         return out.T.ravel()[:n]
 
 
-@lru_cache(maxsize=2)
-def _known(spec: str) -> Known:
-    """Token ids of chunks, as the tokenizers library gives them."""
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if any(t.lstrip or t.rstrip or " " in t.content for t in tokenizer.get_added_tokens_decoder().values()):
-        raise ValueError("a special token of this vocabulary takes or holds spaces, so texts cannot be cut at them")
-    return Known(lambda chunks: [e.ids for e in tokenizer.encode_batch([c.decode() for c in chunks], add_special_tokens=False)])
-
-
-def token_ids(texts: pa.Array, spec: str, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Consecutive rows of a text column: first row, row after, ids of all with the end id behind each, and where each begins."""
-    for row, after, part in chunked(texts):
-        lists = [*_known(spec).of(part.distinct), [end_id]]
-        ends = running(np.fromiter(map(len, lists), np.int64, len(lists)))
-        values = np.fromiter((i for x in lists for i in x), np.int32, ends[-1])
-        codes = np.insert(part.codes.astype(np.int64), part.first[1:], len(lists) - 1)
-        first = part.first + np.arange(len(part.first))
-        yield row, after, gather(values, ends, codes), running(np.diff(ends)[codes])[first]
-
-
 def _count(spec, end_id: int, size: int):
     def run(batches):
-        counts = np.zeros(size, np.int64)
+        words, counts = word_tokens(spec.value), np.zeros(size, np.int64)
         for b in batches:
-            for _, _, ids, _ in token_ids(b.column(0), spec.value, end_id):
-                counts += np.bincount(ids, minlength=size)
+            held = []
+            for text in b.column(0):
+                held.append(words.ids(text.as_py() or ""))
+                if len(held) == 256:
+                    counts += np.bincount(np.frombuffer(b"".join(held), np.uint32), minlength=size)
+                    held.clear()
+            counts += np.bincount(np.frombuffer(b"".join(held), np.uint32), minlength=size)
+            counts[end_id] += b.num_rows
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["id", "n"])
 
@@ -142,35 +126,27 @@ def _pack(spec, end_id: int, lengths):
     """Documents in order -> blocks; ``first`` is the number of ids before a block in its part."""
 
     def run(batches):
-        code, part, first = Code(lengths.value), TaskContext.get().partitionId(), 0
-        keys, sizes, held = [], [], []
+        code, words, end = Code(lengths.value), word_tokens(spec.value), np.uint32(end_id).tobytes()
+        part, first, keys, held = TaskContext.get().partitionId(), 0, [], []
 
-        def block():
-            nonlocal first
-            ids, n = np.concatenate(held), np.concatenate(sizes)
+        def block() -> pa.RecordBatch:
+            ids, sizes = np.frombuffer(b"".join(held), np.uint32), np.array([len(x) // 4 for x in held], np.int32)
             checkpoints, bits = code.encode(ids)
-            names = ["keys", *(c.split(" ")[0] for c in BLOCK_COLUMNS.split(", "))]
-            values = [pa.concat_arrays(keys), part, first, len(ids), n.astype(np.int32), checkpoints, bits]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) if isinstance(x, (np.ndarray, pa.Array)) else pa.array([x]) for x in values]
-            lists[1] = lists[1].cast(pa.int32())
-            first += len(ids)
-            keys.clear(), sizes.clear(), held.clear()
-            return pa.RecordBatch.from_arrays(lists, names=names)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.concat_arrays(keys), pa.array(sizes), pa.array(checkpoints))]
+            values = [lists[0], pa.array([part], pa.int32()), pa.array([first]), pa.array([len(ids)]), *lists[1:], pa.array([bits])]
+            return pa.RecordBatch.from_arrays(values, names=["keys", *(c.split(" ")[0] for c in BLOCK_COLUMNS.split(", "))])
 
+        size = 0
         for b in batches:
-            for row, _, ids, starts in token_ids(b.column(1), spec.value, end_id):
-                at = 0
-                while at < len(starts) - 1:
-                    room = BLOCK_TOKENS - sum(map(len, held))
-                    to = int(np.searchsorted(starts, starts[at] + room, "right")) - 1
-                    if to > at or not held:
-                        to = max(to, at + 1)
-                        keys.append(b.column(0).slice(row + at, to - at))
-                        sizes.append(np.diff(starts[at : to + 1]))
-                        held.append(ids[starts[at] : starts[to]])
-                        at = to
-                    if at < len(starts) - 1:
-                        yield block()
+            for i, text in enumerate(b.column(1)):
+                ids = words.ids(text.as_py() or "") + end
+                if held and size + len(ids) > 4 * BLOCK_TOKENS:
+                    yield block()
+                    first, size = first + size // 4, 0
+                    keys.clear(), held.clear()
+                keys.append(b.column(0).slice(i, 1))
+                held.append(ids)
+                size += len(ids)
         if held:
             yield block()
 
