@@ -105,27 +105,28 @@ def _read_blocks(docs):
 STEP_SCHEMA = "block long, phrases array<int>, words array<int>, lefts array<int>, rights array<int>, times array<long>"
 
 
-def _step(size: int):
+def _step(size: int, last: bool):
     """Number a block's phrases of ``size`` words, and count them with the word behind each.
 
-    ``phrases`` has for each position the number of the phrase of ``size - 1``
-    words that starts there (for one word: the block's own code), ``words`` the number
-    of the single word; 0 is none. The known numbers come as left, right, id.
+    ``words`` has the number of each word, or for the first step the block's own
+    code; ``phrases``, for the third step on, that of the phrase of ``size - 1``
+    words that starts there. 0 is none. The known numbers come as left, right, id.
     """
 
     def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
-        phrases = blocks["phrases"].chunk(0)[0].values.to_numpy().astype(np.int64)
+        phrases, words = (blocks[c].chunk(0)[0].values.to_numpy().astype(np.int64) for c in ("phrases", "words"))
         if size == 1:
-            ids = np.zeros(max(phrases.max(initial=0), 0) + 2, np.int64)
+            ids = np.zeros(max(words.max(initial=0), 0) + 2, np.int64)
             ids[known["right"].to_numpy()] = known["id"].to_numpy()
-            phrases = words = ids[phrases]  # code -1, between pieces, reads the last number: none
+            found = words = ids[words]  # code -1, between pieces, reads the last number: none
         else:
-            words = blocks["words"].chunk(0)[0].values.to_numpy().astype(np.int64)
-            phrases = _look_up(phrases[: max(0, len(words) - size + 1)] << ID_BITS | words[size - 1 :], known)
-        left, right = phrases[:-1], words[size:]
-        both = (left > 0) & (phrases[1:] > 0) & (right > 0)
+            phrases = words if size == 2 else phrases
+            found = _look_up(phrases[: max(0, len(words) - size + 1)] << ID_BITS | words[size - 1 :], known)
+        left, right = found[:-1], words[size:]
+        both = (left > 0) & (found[1:] > 0) & (right > 0)
         counted = count_pairs(left[both], right[both])
-        lists = [pa.array(x.astype(np.int32)) for x in (phrases, words, *counted[:2])] + [pa.array(counted[2])]
+        none = words[:0]
+        lists = [pa.array(x.astype(np.int32)) for x in (none if last or size == 1 else found, none if last else words, *counted[:2])] + [pa.array(counted[2])]
         return pa.table([blocks["block"], *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)], names=["block", "phrases", "words", "lefts", "rights", "times"])
 
     return run
@@ -154,11 +155,15 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, lang: s
     found = [_numbered(counts.where(F.col("n") >= least))]
     own = blocks.select(F.col("block").alias("of_block"), "lang", F.posexplode("words").alias("right", "phrase"))
     known = own.join(found[0], ["lang", "phrase"]).select("of_block", F.lit(0).alias("left"), "right", "id")
-    state = blocks.select("block", F.col("codes").alias("phrases"), F.array().cast("array<int>").alias("words"))
+    state = blocks.select("block", F.array().cast("array<int>").alias("phrases"), F.col("codes").alias("words"))
     words = found[0].select(F.col("id").alias("right"), F.col("phrase").alias("word"))
     for size in range(1, longest):
-        state = stored(state.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_step(size), STEP_SCHEMA), "phrases")
+        last = size == longest - 1
+        state = stored(state.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_step(size, last), STEP_SCHEMA), "phrases")
         pairs = state.select(F.col("block").alias("of_block"), F.explode(F.arrays_zip("lefts", "rights", "times")).alias("p")).select("of_block", F.col("p.lefts").alias("left"), F.col("p.rights").alias("right"), "p.times")
+        if not last:  # the blocks that have a pair are asked for again: one shuffle gives both them and the sums
+            total = F.sum("times").over(W.partitionBy("left", "right"))
+            pairs = stored(pairs.withColumn("n", total).where(F.col("n") >= least).drop("n"), "phrases")
         counts = pairs.groupBy("left", "right").agg(F.sum("times").alias("n")).where(F.col("n") >= least)
         counts = counts.join(found[-1].select(F.col("id").alias("left"), "lang", "phrase"), "left").join(words, "right")
         found.append(_numbered(counts.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n", "left", "right")))
