@@ -128,14 +128,14 @@ def alert_totals(alerts: DataFrame) -> DataFrame:
 def label_counts(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """Alerts per known label, zero-filled; unknown flagged names are not counted."""
     counts = alerts.groupBy(counted_label().alias("anomaly_name")).agg(F.count(F.lit(1)).alias("alerts"))
-    dim = F.broadcast(labels.select("anomaly_name"))
+    dim = labels.select("anomaly_name")
     return dim.join(counts, "anomaly_name", "left").select("anomaly_name", F.coalesce(F.col("alerts"), F.lit(0)).alias("alerts"))
 
 
 def monitor_totals(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per-label totals with display title, colour and legend text."""
     counts = label_counts(alerts, labels)
-    j = F.broadcast(labels).join(counts, "anomaly_name", "left")
+    j = labels.join(counts, "anomaly_name", "left")
     n = F.coalesce(F.col("alerts"), F.lit(0)).cast("bigint")
     return j.select(
         "anomaly_name",
@@ -150,20 +150,20 @@ def label_series(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """Points of the monitoring chart: series label, its title and colour,
     transaction time and amount, for alerts whose series is a known label."""
     pts = alerts.select("kafka_partition", "kafka_offset", series_label().alias("series"), "transaction_time", "amount")
-    dim = F.broadcast(labels.select(F.col("anomaly_name").alias("series"), "title", "colour"))
+    dim = labels.select(F.col("anomaly_name").alias("series"), "title", "colour")
     return pts.join(dim, "series", "inner").select("kafka_partition", "kafka_offset", "series", "title", "colour", "transaction_time", "amount")
 
 
 def unknown_alert_labels(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """Alert names the label dimension does not know, with counts and first arrival."""
-    unknown = alerts.join(F.broadcast(labels.select("anomaly_name")), "anomaly_name", "left_anti")
+    unknown = alerts.join(labels.select("anomaly_name"), "anomaly_name", "left_anti")
     return unknown.groupBy("anomaly_name").agg(F.count(F.lit(1)).alias("alerts"), F.min("broker_time").alias("first_seen"))
 
 
 def label_counts_hourly(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """Alerts per UTC hour of arrival and known series label."""
     df = alerts.select(floor_ts(F.col("broker_time"), MICROS_PER_HOUR).alias("hour"), series_label().alias("anomaly_name"))
-    df = df.join(F.broadcast(labels.select("anomaly_name")), "anomaly_name", "left_semi")
+    df = df.join(labels.select("anomaly_name"), "anomaly_name", "left_semi")
     return df.groupBy("hour", "anomaly_name").agg(F.count(F.lit(1)).alias("alerts"))
 
 
@@ -192,7 +192,7 @@ def approx_amount_quantiles_by_label(alerts: DataFrame, labels: DataFrame, accur
     """Exact alert count and approximate median and 95th percentile of the
     event amount per known series label (rank error about 1/accuracy)."""
     df = alerts.select(series_label().alias("anomaly_name"), "amount")
-    df = df.join(F.broadcast(labels.select("anomaly_name")), "anomaly_name", "left_semi")
+    df = df.join(labels.select("anomaly_name"), "anomaly_name", "left_semi")
     g = df.groupBy("anomaly_name").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.percentile_approx("amount", [0.5, 0.95], accuracy).alias("_q"),

@@ -6,10 +6,10 @@ truncated, epoch milliseconds as timestamps); the connectivity-check ingest
 keeps the counter value and its timestamp. Both declare an event-time
 watermark that nothing downstream uses, so no row is dropped as late.
 
-Copies of a topic record (same partition and offset) are collapsed with
-streaming deduplication on the record key; the key never includes event
-time, so deduplication drops nothing as late. Each micro-batch is written
-idempotently (see :mod:`.sinks`), and the checkpoint makes a restart resume
+On a stream, ``typed_*`` parses the records and each micro-batch then leaves out
+copies (same partition and offset) by the ranges of offsets that the job has
+handled (see :mod:`.offsets`), so no state grows with the records. Each batch is
+written idempotently (see :mod:`.sinks`), and the checkpoint makes a restart resume
 after the last committed batch without losing or repeating messages.
 """
 
@@ -44,8 +44,31 @@ PROCESSED_EVENTS_SCHEMA = T.StructType(
 )
 
 
-def ingest_rows(records: DataFrame, watermark_delay: str = "5 seconds") -> DataFrame:
-    """Transaction records -> ingest-table rows (works on batch and streams).
+WATERMARK_DELAY = "5 seconds"
+
+
+def kept_rows(typed: DataFrame) -> DataFrame:
+    """The table's rows of typed records, one for each record.
+
+    Filtering after the de-duplication keeps the filter from being pushed
+    below the parse, which would re-parse each value once per condition.
+    """
+    return typed.dropDuplicates(MESSAGE_KEY).where(F.col("_keep")).drop("_keep", "_event_time", *MESSAGE_KEY)
+
+
+def ingest_rows(records: DataFrame) -> DataFrame:
+    """Transaction records -> ingest-table rows."""
+    return kept_rows(typed_transactions(records))
+
+
+def processed_events(records: DataFrame) -> DataFrame:
+    """Counter records -> processed-events rows."""
+    return kept_rows(typed_events(records))
+
+
+def typed_transactions(records: DataFrame) -> DataFrame:
+    """Transaction records in the ingest table's types, with their keys and
+    whether they belong in the table (``_keep``).
 
     Kept: JSON-object values whose ``card_id`` and ``user_id`` are present and
     not null. Ids become their JSON text; locations are rounded half-up to 6
@@ -69,21 +92,18 @@ def ingest_rows(records: DataFrame, watermark_delay: str = "5 seconds") -> DataF
         J.truncated_int(vv, "card_limit").alias("card_limit"),
         ms_to_timestamp(J.number_value(vv, "transaction_time")).alias("transaction_time"),
     )
-    # Filtering after the de-duplication keeps the filter from being pushed
-    # below the parse, which would re-parse each value once per condition.
-    rows = rows.dropDuplicates(MESSAGE_KEY).where(F.col("_keep")).drop("_keep", *MESSAGE_KEY)
     # Declared like the source table's watermark; no stateful operator reads it.
-    return rows.withWatermark("transaction_time", watermark_delay) if records.isStreaming else rows
+    return rows.withWatermark("transaction_time", WATERMARK_DELAY) if records.isStreaming else rows
 
 
-def processed_events(records: DataFrame) -> DataFrame:
-    """Counter records -> processed-events rows: JSON-object values only;
+def typed_events(records: DataFrame) -> DataFrame:
+    """Counter records in the processed-events types: JSON-object values only;
     ``test_data`` truncated toward zero, ``event_timestamp`` as UTC wall time
     truncated to whole milliseconds; missing or non-numeric values give null.
 
-    The column is zone-less wall time, which ``withWatermark`` does not accept;
-    as nothing downstream is stateful, no watermark is declared. A bare
-    ``NaN`` or ``Infinity`` is read as null."""
+    The column is zone-less wall time, which ``withWatermark`` does not accept, so
+    the watermark is declared on the same time as an instant, ``_event_time``. A
+    bare ``NaN`` or ``Infinity`` is read as null."""
     v = J.parse_lenient(F.col("value"))
     df = records.select(*MESSAGE_KEY, v.alias("_v"))
     vv = F.col("_v")
@@ -92,5 +112,6 @@ def processed_events(records: DataFrame) -> DataFrame:
         J.is_object(vv).alias("_keep"),
         J.truncated_int(vv, "test_data").alias("test_data"),
         ms_to_timestamp_ntz(J.number_value(vv, "event_timestamp")).alias("event_timestamp"),
+        ms_to_timestamp(J.number_value(vv, "event_timestamp")).alias("_event_time"),
     )
-    return rows.dropDuplicates(MESSAGE_KEY).where(F.col("_keep")).drop("_keep", *MESSAGE_KEY)
+    return rows.withWatermark("_event_time", WATERMARK_DELAY) if records.isStreaming else rows
