@@ -36,8 +36,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def held_out(key: str = "doc_id"):
-    """A quarter of the documents, by a checksum of the id, that no model learns from."""
-    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(4)) == 2
+    """A quarter of the documents, by a checksum of the id, that no model learns from; never one without an id."""
+    return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string")), F.lit(4)) == 2, F.lit(False))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ undecided document of a source is cut to what is still missing. All draws derive
 from the ids and a seed, so a mix can be repeated.
 
 Null and blank texts have size 0 and are never taken. A null source is a source
-of its own. Ids should be unique; rows that repeat an id share its fate.
+of its own. Each row without an id is decided alone. Rows of a source that repeat an
+id count as one document of their joint size, so all or none of them are taken.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 64  # documents that meet in one group, on average
 MOST_COPIES = 3
 SIZE_CLASSES_PER_DOUBLING = 4
+NO_ID = -(1 << 62)  # rows without an id are numbered downwards from here
 
 
 def word_count(text: Column) -> Column:
@@ -110,17 +112,17 @@ def _grouped(units: DataFrame, by: list[str], seed: int) -> DataFrame:
 
 
 def round_fractions(units: DataFrame, seed: int) -> DataFrame:
-    """``units`` (source, id, size > 0, 0 < p < 1) -> ``id``, ``part``: 1 for documents taken, less for one per source."""
+    """``units`` (source, id, size > 0, 0 < p < 1) -> ``source``, ``id``, ``part``: 1 for documents taken, less for one per source."""
     size_class = F.floor(F.log2(F.col("size") + 1.0) * SIZE_CLASSES_PER_DOUBLING)
     left = _grouped(units.withColumn("class", size_class), ["source", "class"], seed)
     left, taken, depth = cut_lineage(_level(left, ["source", "class", "group"], seed)), None, 0
     while True:
-        ids = left.select(F.explode("taken").alias("id"), F.lit(1.0).alias("part"))
+        ids = left.select("source", F.explode("taken").alias("id"), F.lit(1.0).alias("part"))
         taken = ids if taken is None else taken.union(ids)
         left, depth = left.drop("taken"), depth + 1
         most = left.groupBy("source").count().agg(F.max("count")).first()[0] or 0
         if most <= 1:
-            return taken.union(left.select("id", F.col("p").alias("part")))
+            return taken.union(left.select("source", "id", F.col("p").alias("part")))
         if most > 4 * GROUP:
             left = cut_lineage(_level(_grouped(left, ["source"], seed + depth), ["source", "group"], seed + depth))
         else:
@@ -134,17 +136,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     """
     # "0" before every name and "1" for null: a key without nulls that sorts null last
     name = F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1"))
-    sizes = cut_lineage(docs.select(F.col(key).cast("long").alias("id"), name.alias("source"), word_count(F.col(text).cast("string")).alias("size")))
+    row_id = F.coalesce(F.col(key).cast("long"), F.lit(NO_ID) - F.monotonically_increasing_id())
+    sizes = cut_lineage(docs.select(row_id.alias("id"), name.alias("source"), word_count(F.col(text).cast("string")).alias("size")))
     targets = lookup_table(source_targets(sizes, weights))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = sizes.join(targets, "source").select("id", "source", "size", "source_size", "target", F.round(rate, 12).alias("rate"))
-    fractions = rated.withColumn("p", F.col("rate") - F.floor("rate")).where("size > 0 AND p > 0 AND id IS NOT NULL").select("source", "id", "size", "p")
-    rounded = round_fractions(fractions, seed).groupBy("id").agg(F.max("part").alias("part"))
+    fractions = rated.withColumn("p", F.col("rate") - F.floor("rate")).where("size > 0 AND p > 0")
+    fractions = fractions.groupBy("source", "id").agg(F.sum("size").alias("size"), F.max("p").alias("p"))
+    rounded = round_fractions(fractions, seed)
     whole = F.when(F.col("size") > 0, F.floor("rate")).otherwise(0)
-    mixed = rated.join(rounded, "id", "left").withColumn("more", F.round(F.coalesce("part", F.lit(0.0)) * F.col("size")).cast("long"))
+    mixed = rated.join(rounded, ["source", "id"], "left").withColumn("more", F.round(F.coalesce("part", F.lit(0.0)) * F.col("size")).cast("long"))
     full = (F.col("size") > 0) & (F.col("more") == F.col("size"))
     return mixed.select(
-        F.col("id").alias(key),
+        F.when(F.col("id") > NO_ID, F.col("id")).alias(key),
         "size",
         "source_size",
         "target",

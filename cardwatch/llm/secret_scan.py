@@ -42,7 +42,7 @@ SECRET = 0.5
 
 
 def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
-    n = F.length(value).cast("double")
+    n = F.greatest(F.length(value), F.lit(1)).cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / n
     without = lambda pattern: 1 - F.length(F.regexp_replace(value, pattern, "")) / n
     near = F.lower(F.concat_ws(" ", before, after))
@@ -71,10 +71,14 @@ def fit(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int = 1) ->
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(_with_features(rows))
 
 
-def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``start``, ``end``, ``value``, ``before``, ``after`` of every candidate; offsets count characters."""
+def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", keep_all: bool = False) -> DataFrame:
+    """``key``, ``start``, ``end``, ``value``, ``before``, ``after`` of every candidate; offsets count characters.
+
+    With ``keep_all``, a document without any has one row of nulls.
+    """
     docs = docs.select(F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
-    docs = docs.withColumn("_values", F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0))).where(F.size("_values") > 0)
+    docs = docs.withColumn("_values", F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0)))
+    docs = docs if keep_all else docs.where(F.size("_values") > 0)
     gap = lambda g: F.struct(F.length(g).alias("size"), F.left(g, F.lit(CONTEXT_CHARS)).alias("head"), F.right(g, F.lit(CONTEXT_CHARS)).alias("tail"))
     docs = docs.select(key, "_values", F.transform(F.split("_text", CANDIDATE, -1), gap).alias("_gaps"))
     n = F.size("_values")
@@ -88,7 +92,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
     found = F.aggregate(zipped, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda x: x["found"])
-    return docs.select(key, F.explode(found).alias("_f")).select(key, "_f.*")
+    return docs.select(key, (F.explode_outer if keep_all else F.explode)(found).alias("_f")).select(key, "_f.*")
 
 
 def score(found: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
@@ -99,9 +103,8 @@ def score(found: DataFrame, model: RandomForestClassificationModel) -> DataFrame
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel, key: str = "doc_id", text: str = "text", least_score: float = SECRET) -> DataFrame:
     """``key``, ``n_candidates``, ``n_secrets`` and ``secrets`` (start, end, score) of every document."""
-    rated = score(candidates(docs, key, text), model)
-    secret = F.when(F.col("score") >= least_score, F.struct("start", "end", "score"))
-    per_doc = rated.groupBy(key).agg(F.count("*").alias("n_candidates"), F.sort_array(F.collect_list(secret)).alias("secrets"))
-    none = F.array().cast("array<struct<start:int,end:int,score:double>>")
-    joined = docs.select(key).join(per_doc, key, "left")
-    return joined.select(key, F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"), F.coalesce(F.size("secrets"), F.lit(0)).cast("long").alias("n_secrets"), F.coalesce("secrets", none).alias("secrets"))
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key")).alias("_doc")  # rows may lack an id or share one
+    rated = score(candidates(docs.select(row, F.col(text).alias("_whole")), "_doc", "_whole", keep_all=True), model)
+    secret = F.when(F.col("value").isNotNull() & (F.col("score") >= least_score), F.struct("start", "end", "score"))
+    per_doc = rated.groupBy("_doc").agg(F.count("value").alias("n_candidates"), F.sort_array(F.collect_list(secret)).alias("secrets"))
+    return per_doc.select(F.col("_doc.key").alias(key), "n_candidates", F.size("secrets").cast("long").alias("n_secrets"), "secrets")

@@ -79,6 +79,21 @@ def test_source_mix(spark, data_root, odd_docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mix_of_rows_without_an_id_or_with_a_shared_one(spark):
+    """Their sources meet their targets like any other."""
+    rows = [(None, "w " * (1 + i % 9), "none") for i in range(400)] + [(i // 3, "w " * (1 + i % 9), "shared") for i in range(400)] + [(1000 + i, "w " * 5, "plain") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({"part": F.lit("clash"), "taken": F.lit(1)})
+    mixed = mixing.mix_sources(docs)
+    assert mixed.where("doc_id IS NULL").count() == 400 and mixed.count() == len(rows)
+    due = targets({s: sum(len(t.split()) for _, t, x in rows if x == s) for s in ("none", "shared", "plain")})
+    taken = {round(r.target): r.n for r in mixed.groupBy("target").agg(F.sum("taken").alias("n")).collect()}
+    assert all(abs(taken[round(t)] - t) <= 3 for t in due.values())
+
+
+def test_held_out_is_never_null(spark):
+    assert [r[0] for r in spark.createDataFrame([(None,)], "doc_id long").select(jobs.held_out()).collect()] == [False]
+
+
 def test_copies_follow_their_expectation(spark):
     """Each document is taken as often as its share says, whatever its size."""
     docs = spark.createDataFrame([(i, "w " * (1 + i % 7), "a" if i < 300 else "b") for i in range(900)], "doc_id long, text string, source string")

@@ -115,6 +115,9 @@ def test_secret_scan(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, f'é the token = "{key}" is'), (2, f"in commit {key} we"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in secret_scan.scan(docs, model).collect()}
     assert [(s.start, s.end) for s in rows[1].secrets] == [(15, 55)] and (rows[2].n_candidates, rows[2].n_secrets) == (1, 0) and rows[3].n_candidates == 0
+    rows = [(None, f'token = "{key}"'), (None, "nothing"), (5, f'token = "{key}"'), (5, "nothing"), (5, f"commit {key}")]  # without an id, or with a shared one
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string").withColumn("value", F.lit("clash")), model).collect()
+    assert sorted((r.doc_id or 0, r.n_candidates, r.n_secrets) for r in found) == [(0, 0, 0), (0, 1, 1), (5, 0, 0), (5, 1, 0), (5, 1, 1)]
     assert secret_scan.scan(odd_docs, model).count() == 10 and secret_scan.scan(no_docs, model).count() == 0
 
 
