@@ -6,9 +6,8 @@ string ``anomaly_name`` and ``anomaly`` and an ``event`` object whose
 ``amount`` and ``transaction_time`` are JSON numbers. Copies of a record
 (same partition and offset) are one message.
 
-The label dimension has a fixed, small number of rows (one per rule plus
-``none``), so it is broadcast explicitly; every aggregate is a ``groupBy``
-with partial aggregation before the shuffle.
+Every aggregate is a ``groupBy`` with partial aggregation before the shuffle.
+How to join the label dimension is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
