@@ -1,16 +1,17 @@
 """Token ids of a corpus in compact files: canonical Huffman codes in independent blocks.
 
-How a corpus is written: every text is tokenized once to count each id over the
-whole corpus. The counts give a length-limited Huffman code, of which only the
-code lengths are stored, since canonical codes follow from them. Then the texts
-are dealt out in the order of their ids, tokenized and packed into blocks. A block
+How a corpus is written: the texts are dealt out in the order of their ids,
+tokenized once and stored as blocks of plain ids. Counting each id over all blocks
+gives a length-limited Huffman code, of which only the code lengths are stored, since
+canonical codes follow from them. Then every block is packed by itself. A block
 holds whole documents and can be read alone: it has the bit offset of
 every ``STEP``-th token, from which a reader decodes all stretches side by side
 with one table lookup a token.
 
-A folder has two parquet tables: ``code`` (id, length) and ``blocks``, whose file
-order is the order of the documents. They go through Spark's own writers, so a lost
-executor costs its tasks only, and any store that Spark reaches will do.
+A folder has two parquet tables: ``code`` (id, length) and ``blocks``, with a folder
+for each ``part`` of the documents' order; within one, ``first`` orders the blocks.
+They go through Spark's own writers, so a lost executor costs its tasks only, and any
+store that Spark reaches will do.
 
 Null texts count as empty: they hold just the end token. Rows without an id come
 first; rows that share an id are ordered by a hash of their texts. An empty table
@@ -31,6 +32,7 @@ from tokenizers import Tokenizer
 
 from .bpe import read_vocabulary
 from .chunks import running
+from .tables import stored
 from .wordtokens import word_tokens
 
 MAX_BITS = 18  # of a code; at most 25, so that a code and its offset in a byte fit in 32 bits
@@ -101,40 +103,21 @@ class Code:
         return out.T.ravel()[:n]
 
 
-def _count(spec, end_id: int, size: int):
-    def run(batches):
-        words, counts = word_tokens(spec.value), np.zeros(size, np.int64)
-        for b in batches:
-            held = []
-            for text in b.column(0):
-                held.append(words.ids(text.as_py() or ""))
-                if len(held) == 256:
-                    counts += np.bincount(np.frombuffer(b"".join(held), np.uint32), minlength=size)
-                    held.clear()
-            counts += np.bincount(np.frombuffer(b"".join(held), np.uint32), minlength=size)
-            counts[end_id] += b.num_rows
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["id", "n"])
-
-    return run
-
-
-BLOCK_COLUMNS = "part int, first long, n_tokens long, doc_tokens array<int>, checkpoints array<long>, bits binary"
+BLOCK_COLUMNS = "part int, first long, n_tokens long, doc_tokens array<int>"
 
 
-def _pack(spec, end_id: int, lengths):
-    """Documents in order -> blocks; ``first`` is the number of ids before a block in its part."""
+def _tokenize(spec, end_id: int, width: str):
+    """Documents in order -> blocks of their plain ids; ``first`` is the number of ids before a block in its part."""
 
     def run(batches):
-        code, words, end = Code(lengths.value), word_tokens(spec.value), np.uint32(end_id).tobytes()
+        words, end = word_tokens(spec.value), np.uint32(end_id).tobytes()
         part, first, keys, held = TaskContext.get().partitionId(), 0, [], []
 
         def block() -> pa.RecordBatch:
             ids, sizes = np.frombuffer(b"".join(held), np.uint32), np.array([len(x) // 4 for x in held], np.int32)
-            checkpoints, bits = code.encode(ids)
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.concat_arrays(keys), pa.array(sizes), pa.array(checkpoints))]
-            values = [lists[0], pa.array([part], pa.int32()), pa.array([first]), pa.array([len(ids)]), *lists[1:], pa.array([bits])]
-            return pa.RecordBatch.from_arrays(values, names=["keys", *(c.split(" ")[0] for c in BLOCK_COLUMNS.split(", "))])
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.concat_arrays(keys), pa.array(sizes))]
+            values = [lists[0], pa.array([part], pa.int32()), pa.array([first]), pa.array([len(ids)]), lists[1], pa.array([ids.astype(width).tobytes()])]
+            return pa.RecordBatch.from_arrays(values, names=["keys", *(c.split(" ")[0] for c in BLOCK_COLUMNS.split(", ")), "ids"])
 
         size = 0
         for b in batches:
@@ -153,23 +136,51 @@ def _pack(spec, end_id: int, lengths):
     return run
 
 
+def _count(size: int, width: str):
+    def run(batches):
+        counts = np.zeros(size, np.int64)
+        for b in batches:
+            for ids in b.column(0):
+                counts += np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=size)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["id", "n"])
+
+    return run
+
+
+def _encode(lengths, width: str):
+    """Blocks of plain ids -> blocks of code."""
+
+    def run(batches):
+        code = Code(lengths.value)
+        for b in batches:
+            for i in range(b.num_rows):
+                checkpoints, bits = code.encode(np.frombuffer(b.column(b.num_columns - 1)[i].as_buffer(), width))
+                offsets = pa.ListArray.from_arrays(pa.array([0, len(checkpoints)], pa.int32()), pa.array(checkpoints))
+                yield pa.RecordBatch.from_arrays([*b.slice(i, 1).columns[:-1], offsets, pa.array([bits])], names=[*b.schema.names[:-1], "checkpoints", "bits"])
+
+    return run
+
+
 def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end_id: int, key: str = "doc_id", text: str = "text", max_bits: int = MAX_BITS) -> None:
     """Tokenize every text, put ``end_id`` behind it and write all ids to ``folder``, in ascending order of ``key``."""
-    context, text_column = docs.sparkSession.sparkContext, F.col(text).cast("string").alias("text")
-    spec = read_vocabulary(vocabulary)
+    context, spec = docs.sparkSession.sparkContext, read_vocabulary(vocabulary)
     size = max(Tokenizer.from_str(spec).get_vocab_size(), end_id + 1)
-    spec = context.broadcast(spec)  # a vocabulary file: a few MB
+    width = "<u2" if size <= 1 << 16 else "<u4"
+    order = ["key", "tie", "row"]  # ties too are dealt out, so that rows without an id do not meet in one task
+    docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).withColumns({"tie": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    docs = docs.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "text")
+    columns = f"keys array<{docs.schema['key'].dataType.simpleString()}>, {BLOCK_COLUMNS}"
+    plain = stored(docs.mapInArrow(_tokenize(context.broadcast(spec), end_id, width), f"{columns}, ids binary"), "token_ids")  # the vocabulary file has a few MB
+
     counts = np.zeros(size, np.int64)
-    for r in docs.select(text_column).mapInArrow(_count(spec, end_id, size), "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():  # at most one row for each id of the vocabulary
+    for r in plain.select("ids").mapInArrow(_count(size, width), "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():  # at most one row for each id of the vocabulary
         counts[r.id] = r.n
     lengths = code_lengths(counts, max_bits)
     used = np.flatnonzero(lengths)
     docs.sparkSession.createDataFrame(pa.table({"id": used.astype(np.int32), "length": lengths[used].astype(np.int32)})).coalesce(1).write.parquet(f"{folder}/code")
-    order = ["key", "tie", "row"]  # ties too are dealt out, so that rows without an id do not meet in one task
-    docs = docs.select(F.col(key).alias("key"), text_column).withColumns({"tie": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
-    docs = docs.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "text")
-    kind = docs.schema["key"].dataType.simpleString()
-    docs.mapInArrow(_pack(spec, end_id, context.broadcast(lengths)), f"keys array<{kind}>, {BLOCK_COLUMNS}").write.parquet(f"{folder}/blocks")
+    blocks = plain.mapInArrow(_encode(context.broadcast(lengths), width), f"{columns}, checkpoints array<long>, bits binary").sortWithinPartitions("part", "first")
+    (blocks.write.partitionBy("part") if len(used) else blocks.write).parquet(f"{folder}/blocks")
 
 
 def _read(spark: SparkSession, folder: str, key: str, schema: str, finish: Callable[[np.ndarray, np.ndarray], pa.Array]) -> DataFrame:
