@@ -19,6 +19,7 @@ Ids may be null or repeated, the table may be empty, other columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import struct
 from functools import lru_cache
 from itertools import accumulate
 
@@ -30,9 +31,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from .bpe import byte_symbols, read_vocabulary
-from .chunks import Known, chunked, gather, running
+from .chunks import Known, chunked, running
 from .tables import BlockNumbers, stored
-from .wordtokens import word_tokens
+from .wordtokens import WordTokens
 
 BLOCK_BYTES = 16 << 20  # of text, about
 SPACE = "▁"  # stands for a space in pieces
@@ -49,7 +50,7 @@ class Aligner:
     """Aligns chunks that begin with a space."""
 
     def __init__(self, bytes_spec: str, pieces_model: bytes):
-        self.a = word_tokens(bytes_spec, special=False)
+        self.a = WordTokens(bytes_spec, special=False, kept=0)  # results are kept for whole chunks
         self.b = SentencePieceProcessor(model_proto=pieces_model)
         byte_of = {s: b for b, s in byte_symbols().items()}
         self.a_bytes = {i: bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t, i in Tokenizer.from_str(bytes_spec).get_vocab().items()}
@@ -61,7 +62,7 @@ class Aligner:
         self.known = Known(self.align)
 
     def align(self, chunks: list[bytes]) -> list[tuple | None]:
-        """For each chunk: tokens of both, groups, groups as text, linked ids (``a << 32 | b``); None if its tokens do not spell it."""
+        """For each chunk: tokens of both, groups, groups as text, linked ids (``a << 32 | b``, packed); None if its tokens do not spell it."""
         texts = [c.decode() for c in chunks]
         a_lists = [np.frombuffer(self.a.ids(t), np.uint32).tolist() for t in texts]
         b_lists = self.b.encode([t[1:] for t in texts], num_threads=1)  # it adds the first space itself
@@ -74,10 +75,10 @@ class Aligner:
             return None
         text, links, i, j = [], [], 0, 0
         for i_end, j_end in groups_of([len(x) for x in a_bytes], [len(x) for x in b_bytes]):
-            text.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
+            text.append(",".join(map(str, a[i:i_end])) + "|" + ",".join(map(str, b[j:j_end])))
             links.append(a[i_end - 1] << 32 | b[j_end - 1])
             i, j = i_end, j_end
-        return len(a), len(b), len(links), ";".join(text), links
+        return len(a), len(b), len(links), ";".join(text), struct.pack(f"={len(links)}q", *links)
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +86,7 @@ def _aligner(bytes_spec: str, pieces_model: bytes) -> Aligner:
     return Aligner(bytes_spec, pieces_model)
 
 
-NOTHING = (0, 0, 0, "", [])
+NOTHING = (0, 0, 0, "", b"")
 STATS = ["n_a", "n_b", "n_groups"]
 
 
@@ -114,8 +115,8 @@ class Block:
     def batch(self, number: int) -> pa.RecordBatch:
         codes = np.concatenate(self.codes) if self.codes else np.zeros(0, np.int64)
         links = [x for _, x in self.chunks.values()]
-        ends = running(np.fromiter(map(len, links), np.int64, len(links)))
-        pairs, at = np.unique(np.fromiter((p for x in links for p in x), np.int64, ends[-1]), return_inverse=True)
+        ends = running(np.fromiter(map(len, links), np.int64, len(links)) // 8)
+        pairs, at = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
         times = np.bincount(codes, minlength=len(links))
         linked = np.bincount(at, np.repeat(times, np.diff(ends)), len(pairs)).astype(np.int64)  # exact: far below 2**53
         columns = [*map(list, zip(*self.rows))]

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 8 << 20  # texts are handled together up to this size; a longer one alone
-KEPT_CHUNKS = 500_000  # of each worker
+KEPT_CHUNKS = 300_000  # of each worker
 KEPT_BYTES = 64  # longer chunks are not worth keeping
 
 
@@ -52,27 +52,23 @@ def chunked(column: pa.Array) -> Iterator[tuple[int, int, Chunks]]:
 
 
 class Known(dict):
-    """What ``work`` makes of each chunk; remembers short ones, up to a bound."""
+    """What ``work`` makes of each chunk; remembers short ones, up to a bound, and then only those of the latest texts."""
 
     def __init__(self, work: Callable[[list[bytes]], list]):
         super().__init__()
         self.work = work
 
     def of(self, chunks: list[bytes]) -> list:
-        if new := [c for c in chunks if c not in self]:
-            made = dict(zip(new, self.work(new)))
-            if len(self) + len(new) > KEPT_CHUNKS:
-                self.clear()
+        new = [c for c in chunks if c not in self]
+        made = dict(zip(new, self.work(new)))
+        found = [made[c] if c in made else self[c] for c in chunks]
+        if len(self) + len(new) > KEPT_CHUNKS:
+            self.clear()
+            if len(chunks) <= KEPT_CHUNKS:
+                made = dict(zip(chunks, found))
+        if len(made) <= KEPT_CHUNKS:
             self.update((c, x) for c, x in made.items() if len(c) <= KEPT_BYTES)
-            return [made[c] if c in made else self[c] if c in self else self.work([c])[0] for c in chunks]
-        return [self[c] for c in chunks]
-
-
-def gather(values: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The lists ``values[ends[c] : ends[c + 1]]`` of all codes, joined."""
-    lengths = np.diff(ends)[codes]
-    at = np.cumsum(lengths)
-    return values[np.repeat(ends[codes] - at + lengths, lengths) + np.arange(at[-1] if len(at) else 0)]
+        return found
 
 
 def running(values: np.ndarray) -> np.ndarray:

@@ -25,10 +25,12 @@ class WordTokens(dict):
     """Word -> its ids as 32-bit integers in native byte order.
 
     With ``special``, the strings of special tokens in a text become those tokens; otherwise they are plain text.
+    Up to ``kept`` words are remembered.
     """
 
-    def __init__(self, spec: str, special: bool):
+    def __init__(self, spec: str, special: bool, kept: int = KEPT_WORDS):
         super().__init__()
+        self.kept = kept
         tokenizer = Tokenizer.from_str(spec)
         self.model, self.symbols = tokenizer.model, byte_symbols()
         added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()} if special else {}
@@ -39,8 +41,8 @@ class WordTokens(dict):
     def __missing__(self, word: str) -> bytes:
         found = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))]
         ids = struct.pack(f"={len(found)}I", *found)
-        if len(word) <= KEPT_CHARS:
-            if len(self) >= KEPT_WORDS:
+        if self.kept and len(word) <= KEPT_CHARS:
+            if len(self) >= self.kept:
                 self.clear()
             self[word] = ids
         return ids
@@ -71,7 +73,7 @@ class WordTokens(dict):
         return b"".join(found)
 
 
-@lru_cache(maxsize=2)
-def word_tokens(spec: str, special: bool = True) -> WordTokens:
+@lru_cache(maxsize=1)
+def word_tokens(spec: str) -> WordTokens:
     """One per worker, kept from task to task."""
-    return WordTokens(spec, special)
+    return WordTokens(spec, special=True)
