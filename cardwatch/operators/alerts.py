@@ -78,6 +78,7 @@ def unpack_alerts(raw: DataFrame) -> DataFrame:
         F.try_variant_get(vv, "$.anomaly_name", "string").alias("anomaly_name"),
         F.try_variant_get(vv, "$.anomaly", "string").alias("anomaly"),
         integer("$.event.card_id").alias("card_id"),
+        integer("$.event.user_id").alias("user_id"),
         F.try_variant_get(vv, "$.event.amount", "double").alias("amount"),
         F.try_variant_get(vv, "$.event.transaction_time", "double").alias("transaction_time"),
         *[num(f"$.{c}").alias(c) for c in EVIDENCE_DOUBLES],

@@ -15,6 +15,7 @@ from cardwatch.config import RULES, label_of
 from cardwatch.operators import alerts as A
 from cardwatch.operators import detect as D
 from cardwatch.operators import inject as I
+from cardwatch.operators import investigate as V
 from cardwatch.operators import messages as M
 from cardwatch.operators import profile as P
 from cardwatch.operators import publish as PB
@@ -271,8 +272,7 @@ def alert_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each labelled message serialised as its alert JSON; the event is the
     whole incoming object, unknown keys included."""
     labelled = D.snapshot_of_topic(TB.tx_messages(spark, base_dir), history(spark, base_dir), keep_value=True)
-    with_amounts = PB.with_amounts_window(labelled, W.window_amounts(labelled))
-    return PB.alert_envelope(with_amounts, event=F.parse_json(F.col("raw_value")))
+    return PB.alert_envelope(PB.with_own_amounts(labelled), event=F.parse_json(F.col("raw_value")))
 
 
 def window_label_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -426,3 +426,28 @@ def window_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     window size — the shape of bursts and the weight of hot cards."""
     sizes = W.assign_windows(valid_messages(spark, base_dir)).groupBy(*W.WINDOW_KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
     return sizes.groupBy("n").agg(F.count(F.lit(1)).alias("windows"), F.sum("n").alias("transactions"))
+
+
+# -- investigation --------------------------------------------------------------------------
+
+
+def topic_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lost and repeated records of the three topic dumps, to know before a replay."""
+    dumps = {"card_tx_messages": TB.tx_messages, "alert_messages": TB.alert_messages, "counter_messages": TB.counter_messages}
+    parts = [V.topic_completeness(read(spark, base_dir), topic) for topic, read in dumps.items()]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
+def impossible_travel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments too far from the card's previous one for the time between them: copied cards."""
+    return V.impossible_travel(valid_messages(spark, base_dir))
+
+
+def missed_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts that no rule sees because a border of the fixed windows cuts them."""
+    return V.missed_bursts(valid_messages(spark, base_dir))
+
+
+def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row for each attack on a user instead of one for each transaction."""
+    return V.alert_incidents(usable_alerts(spark, base_dir))

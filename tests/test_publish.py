@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import inject as I
 from cardwatch.operators import publish as PB
+from cardwatch.operators import windows as W
 from cardwatch.plans import jobs
 from cardwatch.sources import storage
 from cardwatch.sources import tables as TB
@@ -101,3 +102,13 @@ def test_rule_overlap_and_window_summary_are_consistent(spark, small_dir):
     summary = jobs.window_label_summary(spark, small_dir)
     assert summary.where(~F.col("normal_prefix")).count() == 0
     assert summary.agg(F.sum("n")).first()[0] == labelled.count()
+
+
+def test_amount_lists_in_one_pass(spark, small_dir):
+    """The lists that labelled windows give themselves equal those joined from a second pass."""
+    labelled = jobs.detect_snapshot(spark, small_dir)
+    columns = ["kafka_partition", "kafka_offset", "amounts_window"]
+    own = PB.with_own_amounts(labelled).select(columns)
+    joined = PB.with_amounts_window(labelled, W.window_amounts(labelled)).select(columns)
+    assert own.where("amounts_window IS NOT NULL").count() > 0
+    assert sorted(map(str, own.collect())) == sorted(map(str, joined.collect()))
