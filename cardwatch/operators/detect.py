@@ -7,9 +7,9 @@ Three ways to obtain a card's baseline feed the same rules:
 ``point_in_time``  for rows of the history itself: normal rows stored before
                    each window (as-of prefix sums, skew-safe)
 ``replay``         closed loop, like the live detector: history plus the normal
-                   rows of all earlier windows (the fold in :mod:`.fold`); with
-                   ``segment_days`` a card's timeline is folded in parallel
-                   segments iterated to an exact fixed point
+                   rows of all earlier windows (the fold in :mod:`.fold`); the
+                   timeline of a card with very many rows is folded in
+                   parallel segments iterated to an exact fixed point
 
 Joins against per-card profiles are left to adaptive execution: the profile
 table has one row per card, so AQE broadcasts it when its measured size is
@@ -312,6 +312,10 @@ def _run_fold(prepared: DataFrame, sort_cols: list[str], cfg: DetectorConfig, ke
     return folded.select(*[F.timestamp_micros(c).alias(c) if c in ts_cols else F.col(c) for c in folded.columns])
 
 
+MOST_ROWS = 5_000_000  # of one card that one task folds
+HOUR_MICROS = 3_600_000_000
+
+
 def replay(
     tx: DataFrame,
     history: DataFrame,
@@ -321,6 +325,7 @@ def replay(
     partitions: int | None = None,
     keep: tuple[str, ...] = (),
     segment_days: float | None = None,
+    most_rows: int = MOST_ROWS,
 ) -> DataFrame:
     """Closed-loop detection over a whole topic: each window's baseline is the
     stored history plus the normal rows of all the card's earlier windows.
@@ -330,12 +335,27 @@ def replay(
 
     One hash exchange on ``card_id`` serves the seed join, the window features
     (a finer partitioning key) and the fold, which then folds every card in
-    one task. With ``segment_days`` a card's timeline is cut into segments
-    folded in parallel instead (see :func:`replay_segmented`), for cards too
-    big for one task.
+    one task. A card with more than ``most_rows`` rows is too big for that: its
+    timeline is cut into segments of about so many rows, which are folded in
+    parallel and get the same labels (see :func:`replay_segmented`). With
+    ``segment_days`` every card is cut, into segments of that length.
     """
     if segment_days:
         return replay_segmented(tx, history, segment_days, cfg, time_col, order, keep)
+    if tx.count() > most_rows:  # else no card can have as many
+        hours = _busy_hours(tx, most_rows, cfg, time_col)
+        busy = hours.select("card_id").distinct()
+        if not busy.isEmpty():
+            split = replay_segmented(tx.join(busy, "card_id", "left_semi"), history, cfg=cfg, time_col=time_col, order=order, keep=keep, hours=hours)
+            tx = tx.join(busy, "card_id", "left_anti")
+            return _replay_whole_cards(tx, history, cfg, time_col, order, partitions, keep).unionByName(split)
+    return _replay_whole_cards(tx, history, cfg, time_col, order, partitions, keep)
+
+
+def _replay_whole_cards(
+    tx: DataFrame, history: DataFrame, cfg: DetectorConfig, time_col: str, order: list[str] | None, partitions: int | None, keep: tuple[str, ...]
+) -> DataFrame:
+    """:func:`replay` with every card folded in one task."""
     order = order or ARRIVAL_ORDER
     seed = seed_parts(history)
     if "_valid" in tx.columns:
@@ -359,6 +379,24 @@ def replay(
 SEGMENT_KEY = ["card_id", "seg"]
 
 
+def _hour() -> Column:
+    """The hour in which a row's window starts; a window is never cut."""
+    return F.floor(F.unix_micros("window_start") / F.lit(HOUR_MICROS)).cast("bigint")
+
+
+def _busy_hours(tx: DataFrame, most_rows: int, cfg: DetectorConfig, time_col: str) -> DataFrame:
+    """``card_id``, ``hour``, ``seg`` for cards with more than ``most_rows`` rows: a
+    new segment starts with the first hour after each ``most_rows`` rows. Rows are
+    counted by card and hour before they are shuffled."""
+    from cardwatch.sources.storage import cut_lineage
+
+    counts = assign_windows(tx, cfg, time_col).where("card_id IS NOT NULL").groupBy("card_id", _hour().alias("hour")).count()
+    card = Window.partitionBy("card_id")
+    before = F.sum("count").over(card.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    seg = F.floor(F.coalesce(before, F.lit(0)) / F.lit(most_rows)).cast("bigint")
+    return cut_lineage(counts.select("card_id", "hour", seg.alias("seg"), F.sum("count").over(card).alias("_rows")).where(F.col("_rows") > most_rows).drop("_rows"))
+
+
 def _contributions(rows: DataFrame) -> DataFrame:
     """Per (card, segment): the profile parts its normal rows add."""
     def ok(v: str, flag: str) -> Column:
@@ -375,7 +413,8 @@ def _contributions(rows: DataFrame) -> DataFrame:
         F.min(ok("a_time", "a_time_ok")).alias("c_min_t"),
         F.max(ok("a_time", "a_time_ok")).alias("c_max_t"),
         F.count_if("a_time_ok").alias("c_time_rows"),
-        F.max_by(F.col("card_limit"), ok("a_time", "a_time_ok")).alias("c_last_limit"),
+        # of equal times the row that arrived last counts
+        F.max_by(F.col("card_limit"), F.when(F.col("a_time_ok"), F.struct("a_time", "window_start", "position"))).alias("c_last_limit"),
     )
 
 
@@ -391,7 +430,7 @@ def _segment_starts(seed: DataFrame, segments: DataFrame, contrib: DataFrame) ->
         *[F.coalesce(F.sum(f"c_{c}").over(before), F.lit(0)).alias(f"p_{c}") for c in sums],
         F.min("c_min_t").over(before).alias("p_min_t"),
         F.max("c_max_t").over(before).alias("p_max_t"),
-        F.max_by("c_last_limit", "c_max_t").over(before).alias("p_last_limit"),
+        F.max_by("c_last_limit", F.when(F.col("c_max_t").isNotNull(), F.struct("c_max_t", "seg"))).over(before).alias("p_last_limit"),
     )
     s = _fill_seed(p.join(seed, "card_id", "left"))
     seed_timed = F.col("s_time_rows") > 0
@@ -439,10 +478,12 @@ def replay_segmented(
     time_col: str = "broker_time",
     order: list[str] | None = None,
     keep: tuple[str, ...] = (),
+    hours: DataFrame | None = None,
 ) -> DataFrame:
     """Closed-loop detection with each card's timeline cut into segments of
     ``segment_days`` that are folded in parallel, so a hot card is spread
-    over as many tasks as it has segments.
+    over as many tasks as it has segments. ``hours`` (``card_id``, ``hour``,
+    ``seg``) names the segments instead, to give them about equal numbers of rows.
 
     Every segment is folded from an assumed start profile; the true starts
     then follow from the earlier segments' normal rows, and the segments
@@ -463,8 +504,12 @@ def replay_segmented(
     if "_valid" in tx.columns:
         windowed = unique_valid(windowed, ("card_id", "window_start"))
     feats = row_features(windowed, cfg, order)
-    seg_us = int(segment_days * 86_400_000_000)
-    prepared = _fold_inputs(feats).withColumn("seg", F.floor(F.col("window_us") / F.lit(seg_us)).cast("bigint"))
+    prepared = _fold_inputs(feats)
+    if hours is None:
+        seg_us = int(segment_days * 86_400_000_000)
+        prepared = prepared.withColumn("seg", F.floor(F.col("window_us") / F.lit(seg_us)).cast("bigint"))
+    else:
+        prepared = prepared.withColumn("hour", _hour()).join(hours, ["card_id", "hour"]).drop("hour")
     prepared = prepared.withColumn("fold_group", F.col("card_id").cast("bigint") * F.lit(2**32) + F.col("seg"))
     prepared = cut_lineage(prepared.repartition(*SEGMENT_KEY))
     segments = cut_lineage(prepared.select(*SEGMENT_KEY).distinct())

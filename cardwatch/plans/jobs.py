@@ -255,10 +255,10 @@ def detect_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def detect_replay(spark: SparkSession, base_dir: str, segment_days: float | None = None) -> DataFrame:
     """Closed-loop replay over the whole topic, seeded by the stored history.
 
-    Each card is folded in one task that streams its rows. With
-    ``segment_days`` every card's timeline is cut into segments folded in
-    parallel until their start profiles agree: the same labels for more work,
-    worth it when single cards have very many rows (see ``detect.replay_segmented``).
+    Each card is folded in one task that streams its rows; the timeline of a card
+    with millions of rows is cut into segments folded in parallel until their start
+    profiles agree, with the same labels (see ``detect.replay_segmented``). With
+    ``segment_days`` every card is cut.
     """
     return D.replay(M.parsed_rows(TB.tx_messages(spark, base_dir)), history(spark, base_dir), segment_days=segment_days)
 

@@ -1,6 +1,8 @@
 """Detection modes against plain-Python oracles on real tables, plus
 structural properties of the output."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 import bruteforce as B
@@ -80,3 +82,29 @@ def test_segmented_replay_equals_sequential(spark, odd_dir):
     a = {(r[0], r[1]): tuple(r[2:]) for r in seq.collect()}
     b = {(r[0], r[1]): tuple(r[2:]) for r in seg.collect()}
     assert a == b
+
+
+def test_busy_cards_are_split_with_the_same_labels(spark, small_dir):
+    tx, hist, tx_rows, hist_rows = _inputs(spark, small_dir)
+    per_card = Counter(r.card_id for r in tx_rows)
+    most = sorted(per_card.values())[-4]  # three cards, or fewer, have more rows
+    busy = {c for c, n in per_card.items() if n > most}
+    hours = D._busy_hours(tx, most // 3, D.DEFAULT_CONFIG, "broker_time")
+    sizes = tx.withColumn("hour", F.floor(F.unix_micros("broker_time") / 3_600_000_000)).join(hours, ["card_id", "hour"]).groupBy("card_id", "seg").count().collect()
+    assert busy and all(len([r for r in sizes if r.card_id == c]) > 1 for c in busy)
+    out = D.replay(tx, hist, most_rows=most)
+    expected = B.replay_labels(tx_rows, hist_rows, with_baseline=True)
+    cols = ["kafka_partition", "kafka_offset", "anomaly_name", "avg_amount", "avg_loc1", "avg_loc2", "avg_time", "last_limit"]
+    got = {(r[0], r[1]): (r[2], tuple(r[3:])) for r in out.select(*cols).collect()}
+    assert got == {k: (label, tuple(base)) for k, (label, base) in expected.items()}
+
+
+def test_the_latest_of_equal_times_sets_the_limit_in_segments_too(spark, small_dir):
+    _, hist, _, _ = _inputs(spark, small_dir)
+    # made-up payments of one card, all with the same transaction time, over three hours
+    rows = [(0, i, 1_700_000_000 + 600 * i, 7, 1, 50.0, 20.0, 10.0 + i, 100 + 37 * (i % 5), 5000.0) for i in range(18)]
+    names = "kafka_partition int, kafka_offset long, t long, card_id int, user_id int, location_1 double, location_2 double, amount double, card_limit int, transaction_time double"
+    tx = spark.createDataFrame(rows, names).withColumn("broker_time", F.timestamp_seconds("t")).drop("t")
+    cols = ["kafka_offset", "anomaly_name", "last_limit"]
+    whole = D.replay(tx, hist.where("false")).select(*cols).orderBy("kafka_offset").collect()
+    assert D.replay(tx, hist.where("false"), most_rows=5).select(*cols).orderBy("kafka_offset").collect() == whole
