@@ -74,10 +74,10 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind, a digest of the basic kinds' spans, and all spans."""
+    """Personal data in every document: counts by kind, a digest of the basic kinds' spans, all spans and their scores."""
     found, f = pii.find_personal_data(documents(spark, base_dir)), F.col("findings")
     counts = [pii.count_of(f, k.name).alias(f"n_{k.name}") for k in pii.BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(pii.span_list(f, pii.BASE_KINDS), 256).alias("base_sha256"), pii.span_list(f, pii.BASE_KINDS + pii.MORE_KINDS).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(pii.span_list(f, pii.BASE_KINDS), 256).alias("base_sha256"), pii.span_list(f, pii.BASE_KINDS + pii.MORE_KINDS).alias("spans"), pii.scores(f).alias("scores"))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

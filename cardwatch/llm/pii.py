@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .spans import running_total
+
 FINDINGS = "array<struct<kind:string,start:int,end:int,score:double>>"
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
@@ -97,22 +99,19 @@ def _gaps(text: Column, kind: Kind, matches: Column) -> Column:
 
 
 def _findings(kind: Kind, matches: Column, gaps: Column) -> Column:
-    """Confirmed matches as (kind, start, end, score), walking along the text from gap to match."""
-    empty = F.array().cast(FINDINGS)
+    """Confirmed matches as (kind, start, end, score)."""
 
-    def step(so_far: Column, x: Column) -> Column:
-        start = so_far["at"] + x["gap"]["size"]
-        end = start + F.length(x["value"])
+    def finding(x: Column) -> Column:
         near = F.lower(F.concat_ws(" ", x["gap"]["tail"], x["next"]["head"]))
         score = F.when(near.rlike(kind.context), kind.score + CONTEXT_SCORE).otherwise(kind.score)
-        found = F.array(F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score")))
-        holds = _confirmed(kind.name, x["value"]) & (score >= kind.least)
-        return F.struct(end.alias("at"), F.when(holds, F.concat(so_far["found"], found)).otherwise(so_far["found"]).alias("found"))
+        return F.struct(F.lit(kind.name).alias("kind"), (x["end"] - F.length(x["value"])).alias("start"), x["end"].alias("end"), score.alias("score"))
 
     n = F.size(matches)
-    steps = F.arrays_zip(matches.alias("value"), F.slice(gaps, F.lit(1), n).alias("gap"), F.slice(gaps, F.lit(2), n).alias("next"))
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda x: x["found"])
-    return F.when(n > 0, walked).otherwise(empty)
+    before = F.slice(gaps, F.lit(1), n)
+    ends = running_total(F.zip_with(before, matches, lambda gap, value: gap["size"] + F.length(value)))
+    zipped = F.arrays_zip(matches.alias("value"), before.alias("gap"), F.slice(gaps, F.lit(2), n).alias("next"), ends.alias("end"))
+    found = F.transform(F.filter(zipped, lambda x: _confirmed(kind.name, x["value"])), finding)
+    return F.when(n > 0, F.filter(found, lambda f: f["score"] >= kind.least)).otherwise(F.array().cast(FINDINGS))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> DataFrame:
@@ -132,5 +131,10 @@ def span_list(findings: Column, kinds: tuple[Kind, ...]) -> Column:
     return F.array_join(F.transform(some, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
+def scores(findings: Column) -> Column:
+    """How sure each finding is, 0 to 1, in the order of the findings."""
+    return F.transform(findings, lambda f: f["score"])
+
+
 def count_of(findings: Column, kind: str) -> Column:
     return F.size(F.filter(findings, lambda f: f["kind"] == kind)).cast("long")

@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .spans import running_total
+
 _NAMED = r"(?<=(?i:token|secret|password|passwd|api.?key|access.?key|credentials?|auth|private.?key)(?:\x20is)?[\x20:=\"']{1,4})"
 _ASSIGNED = r"(?<=[=:]\x20{0,2}[\"']?)"
 CANDIDATE = (
@@ -82,16 +84,15 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", keep_al
     gap = lambda g: F.struct(F.length(g).alias("size"), F.left(g, F.lit(CONTEXT_CHARS)).alias("head"), F.right(g, F.lit(CONTEXT_CHARS)).alias("tail"))
     docs = docs.select(key, "_values", F.transform(F.split("_text", CANDIDATE, -1), gap).alias("_gaps"))
     n = F.size("_values")
-    zipped = F.arrays_zip(F.col("_values").alias("value"), F.slice("_gaps", F.lit(1), n).alias("gap"), F.slice("_gaps", F.lit(2), n).alias("next"))
+    before = F.slice("_gaps", F.lit(1), n)
+    ends = running_total(F.zip_with(before, "_values", lambda gap, value: gap["size"] + F.length(value)))
+    zipped = F.arrays_zip(F.col("_values").alias("value"), before.alias("gap"), F.slice("_gaps", F.lit(2), n).alias("next"), ends.alias("end"))
 
-    def step(so_far: Column, x: Column) -> Column:
-        start = so_far["at"] + x["gap"]["size"]
-        end = start + F.length(x["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), x["gap"]["tail"].alias("before"), x["next"]["head"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(found)).alias("found"))
+    def candidate(x: Column) -> Column:
+        start = x["end"] - F.length(x["value"])
+        return F.struct(start.alias("start"), x["end"].alias("end"), x["value"].alias("value"), x["gap"]["tail"].alias("before"), x["next"]["head"].alias("after"))
 
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
-    found = F.aggregate(zipped, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda x: x["found"])
+    found = F.transform(zipped, candidate)
     return docs.select(key, (F.explode_outer if keep_all else F.explode)(found).alias("_f")).select(key, "_f.*")
 
 
