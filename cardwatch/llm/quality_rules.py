@@ -26,6 +26,7 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SAMPLE = 3000  # documents that the field is trained on, about
+MOST_SEQUENCES = 6000  # training sequences drawn from all lines of those documents
 LEAST_CONTENT = 0.5  # share of words in content lines
 SEQUENCE = 64  # lines of a training sequence
 
@@ -134,7 +135,11 @@ def train_field(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 15
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "quality", sample: int = SAMPLE) -> Field:
-    """Train on about ``sample`` documents that ``labels`` calls good (1) or bad (0), half of each where there are enough."""
+    """Train on about ``sample`` documents that ``labels`` calls good (1) or bad (0), half of each where there are enough.
+
+    Their whole texts are cut into sequences of 64 lines. Of these at most
+    ``MOST_SEQUENCES`` are used, drawn by a hash from all parts of the texts.
+    """
     known = labels.select(F.col(key).alias("_id"), F.col(quality).cast("int").alias("_good")).dropna().dropDuplicates(["_id"])
     share = known.groupBy("_good").agg((F.lit(sample / 2) / F.count("*")).alias("_share"))
     known = known.join(share, "_good").where(F.pmod(F.xxhash64("_id", F.lit(3)), F.lit(1 << 40)) / float(1 << 40) < F.col("_share"))
@@ -144,15 +149,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         for b in batches:
             for row, _, part in slices(b.column(1)):
                 lines = read_lines(part)
-                # the first lines of a text are enough to learn from
-                spans = [(a, min(e, a + SEQUENCE)) for a, e in zip(lines.first, lines.first[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [b.column(0).slice(row, len(part)), b.column(2).slice(row, len(part)), pa.array([lines.features[a:e].astype(np.uint8).tobytes() for a, e in spans], pa.binary())],
-                    names=["id", "good", "features"],
-                )
+                spans = [(row + i, a, min(e, a + SEQUENCE)) for i, e in enumerate(lines.first[1:]) for a in range(lines.first[i], e, SEQUENCE)]
+                of = pa.array([i for i, _, _ in spans], pa.int64())
+                place = pa.array([a - lines.first[i - row] for i, a, _ in spans], pa.int64())
+                features = pa.array([lines.features[a:e].astype(np.uint8).tobytes() for _, a, e in spans], pa.binary())
+                yield pa.RecordBatch.from_arrays([b.column(0).take(of), place, b.column(2).take(of), features], names=["id", "line", "good", "features"])
 
     kind = drawn.schema[0].dataType.simpleString()
-    rows = drawn.mapInArrow(sequences, f"id {kind}, good int, features binary").orderBy("id").collect()  # the sample: under 1 KB each
+    cut = drawn.mapInArrow(sequences, f"id {kind}, line long, good int, features binary")
+    rows = cut.orderBy(F.xxhash64("id", "line"), "id", "line", "features").limit(MOST_SEQUENCES).collect()  # under 1 KB each
     width = len(read_lines(Texts(np.zeros(0, np.uint8), np.zeros(2, np.int64))).features[0])
     read = [(np.frombuffer(r["features"], np.uint8).reshape(-1, width).astype(float), int(r["good"] > 0)) for r in rows]
     return train_field([(f, np.full(len(f), good)) for f, good in read if len(f)])

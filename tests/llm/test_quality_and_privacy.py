@@ -1,8 +1,11 @@
 """Text statistics against plain Python, verdicts against labelled documents, personal data against re."""
 
 import re
+import time
 from collections import Counter
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cardwatch.llm import jobs, pii, quality_classifier, quality_rules, secret_scan
@@ -33,6 +36,34 @@ def test_line_quality(spark, mid_dir, odd_docs, no_docs):
     assert quality_rules.judge(no_docs, field).count() == 0
 
 
+def test_line_quality_of_unseen_documents(spark, mid_dir):
+    docs, labels = jobs.documents(spark, mid_dir), jobs.read_table(spark, mid_dir, "labels")
+    seen = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    field = quality_rules.fit(docs, labels.where(seen))
+    judged = quality_rules.judge(docs.where(~seen), field).where("NOT base_failed").join(labels, "doc_id")
+    assert judged.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.97
+
+
+def test_best_labels_of_lines():
+    """The path found is the best of all possible ones."""
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 5, 9):
+        field = quality_rules.Field(rng.normal(size=3), rng.normal(size=(2, 2)))
+        x = rng.normal(size=(n, 3))
+        worth = lambda path: sum((x[i] @ field.emission) * y for i, y in enumerate(path)) + sum(field.transition[a, b] for a, b in zip(path, path[1:]))
+        assert tuple(field.viterbi(x).astype(int)) == max(product((0, 1), repeat=n), key=worth)
+
+
+def test_the_field_learns_from_the_end_of_long_texts(spark):
+    # made-up texts that differ only after 70 lines: some go on with sentences, some with signs
+    start = "a plain line with some words in it\n" * 70
+    texts = [(i, start + ("and more words of the same kind here\n" if i % 2 else "## $$ %% || && <<\n") * 400, i % 2) for i in range(20)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    field = quality_rules.fit(docs.drop("quality"), docs.drop("text"))
+    share = {r.doc_id: r.content_share for r in quality_rules.judge(docs.drop("quality"), field).collect()}
+    assert all((x > 0.9) if i % 2 else (x < 0.5) for i, x in share.items())
+
+
 def test_quality_scores(spark, mid_dir, odd_docs, no_docs):
     docs = jobs.documents(spark, mid_dir)
     model = quality_classifier.fit(docs)
@@ -95,6 +126,21 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert pii.find_personal_data(no_docs).count() == 0
 
 
+def test_texts_with_very_many_findings(spark):
+    """Positions stay right, and ten times the findings take about ten times as long."""
+    took = []
+    for n in (10_000, 100_000):
+        # made-up addresses and keys
+        docs = spark.createDataFrame([(1, "é a@b.cd" * n), (2, "key=0123456789abcdefX é " * n)], "doc_id long, text string")
+        began = time.monotonic()
+        found = {r.doc_id: r.findings for r in pii.find_personal_data(docs.where("doc_id = 1")).collect()}[1]
+        keys = secret_scan.candidates(docs.where("doc_id = 2")).agg(F.count("*"), F.max("end"), F.sum("start")).first()
+        took.append(time.monotonic() - began)
+        assert len(found) == n and all((f.start, f.end) == (8 * i + 2, 8 * i + 8) for i, f in enumerate(found))
+        assert tuple(keys) == (n, 24 * (n - 1) + 21, sum(24 * i + 4 for i in range(n)))
+    assert took[1] < 30 * max(took[0], 1)
+
+
 def test_iban_before_other_words(spark):
     # example numbers from the IBAN registry, and words made up for the test
     ibans = ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "SE45 5000 0000 0583 9825 7466", "PL61109010140000071219812874", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
