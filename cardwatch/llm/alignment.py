@@ -32,10 +32,10 @@ from tokenizers import Tokenizer
 
 from .bpe import byte_symbols, read_vocabulary
 from .chunks import Known, chunked, running
-from .tables import BlockNumbers, stored
+from .tables import BLOCKS_PER_FILE, BlockNumbers, stored
 from .wordtokens import WordTokens
 
-BLOCK_BYTES = 16 << 20  # of text, about
+BLOCK_BYTES = 4 << 20  # of text, about
 SPACE = "▁"  # stands for a space in pieces
 
 
@@ -181,7 +181,7 @@ def align(docs: DataFrame, bytes_vocabulary: str, pieces_model: str, key: str =
     value = F.col(text).cast("string")
     docs = docs.select(F.col(key).alias("key"), F.when(value != "", F.concat(F.lit(" "), value)).alias("text"))
     kind = docs.schema["key"].dataType.simpleString()
-    blocks = stored(docs.mapInArrow(_aligned(spec, model), f"block long, keys array<{kind}>, {BLOCK_COLUMNS}"), "alignment")
+    blocks = stored(docs.mapInArrow(_aligned(spec, model), f"block long, keys array<{kind}>, {BLOCK_COLUMNS}"), "alignment", BLOCKS_PER_FILE)
     totals = blocks.select(F.explode(F.arrays_zip("pairs", "times")).alias("p")).groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.times").alias("n"))
     totals = stored(totals.withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))), "alignment")
     best = totals.groupBy("b").agg(F.max("n").alias("most"))

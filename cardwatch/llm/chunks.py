@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20  # texts are handled together up to this size; a longer one alone
+SLICE_BYTES = 2 << 20  # texts are handled together up to this size; a longer one alone
 KEPT_CHUNKS = 300_000  # of each worker
 KEPT_BYTES = 64  # longer chunks are not worth keeping
 

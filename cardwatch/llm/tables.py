@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from ..sources.storage import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, written to the cluster's shared folder and read from there: made once, and safe from lost executors."""
+BLOCKS_PER_FILE = 8
+
+
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+    """The same rows, written to the cluster's shared folder and read from there: made once, and safe from lost executors.
+
+    Tasks hold many rows of a file at once, so tables whose rows are large blocks ask for few ``rows_per_file``; 0 is any number.
+    """
     path = run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
