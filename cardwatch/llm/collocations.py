@@ -4,14 +4,14 @@ Words get numbers by how frequent they are in the corpus. Neighbours are then
 pairs of numbers, and the plane of all pairs is cut into square tiles. A block of
 documents counts a tile that it hits often in a dense array, addressed directly
 by the pair; the pairs of all other tiles are sorted and counted as coordinates.
-Spark adds up what the blocks found. Frequent pairs are numbered by frequency in
-their turn and paired with the word behind them, which gives phrases of three
-words, and so on.
+Spark adds up what the blocks found. Each block then numbers its frequent pairs by
+frequency in their turn and pairs them with the word behind them, which gives
+phrases of three words, and so on.
 
 A phrase can only be frequent if all its parts are, so words and pairs below the
 wanted count are left out of later steps without changing any result. Blocks
-get back the numbers of their own words and pairs only: no task or driver holds
-a whole vocabulary.
+get back the numbers of their own words, and which of their own pairs are frequent,
+only: no task or driver holds a whole vocabulary.
 
 Null texts are empty and null groups count as ``und``. Repeated rows count each
 time. An empty table gives an empty result. Other columns are ignored.
@@ -26,9 +26,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from .chunks import running
-from .tables import BlockNumbers, numbered, stored
+from .tables import BLOCKS_PER_FILE, BlockNumbers, numbered, stored
 
-BLOCK_BYTES = 16 << 20  # of text
+BLOCK_BYTES = 4 << 20  # of text
+HELD_BYTES = 4 * BLOCK_BYTES  # of text that waits for its group's block to fill, in one task
 TILE_BITS = 10  # a tile has 2**10 x 2**10 pairs
 DENSE = 16  # a tile is counted densely if it is hit at least once for every so many of its cells
 ID_BITS = 31  # of a word's or phrase's number
@@ -98,48 +99,62 @@ def _read_blocks(docs):
                 sizes[group] = sizes.get(group, 0) + (pa.compute.sum(pa.compute.binary_length(part)).as_py() or 0)
                 if sizes[group] > BLOCK_BYTES:
                     yield block(group)
+                elif sum(sizes.values()) > HELD_BYTES:
+                    yield block(max(sizes, key=sizes.get))
     for group in list(held):
         yield block(group)
 
 
-STEP_SCHEMA = "block long, phrases array<int>, words array<int>, lefts array<int>, rights array<int>, times array<long>"
+def _parts(size: int) -> list[str]:
+    """Columns with the numbers of a phrase's words."""
+    return [f"w{i}" for i in range(1, size + 1)]
+
+
+def _step_schema(size: int) -> str:
+    return ", ".join(["block long", *(f"{c} array<int>" for c in ("phrases", "words", "lefts", *_parts(size + 1))), "times array<long>"])
 
 
 def _step(size: int, last: bool):
-    """Number a block's phrases of ``size`` words, and count them with the word behind each.
+    """Count a block's frequent phrases of ``size`` words with the word behind each.
 
     ``words`` has the number of each word, or for the first step the block's own
-    code; ``phrases``, for the third step on, that of the phrase of ``size - 1``
-    words that starts there. 0 is none. The known numbers come as left, right, id.
+    code; ``known`` then has these numbers by code. For later steps, ``phrases`` has
+    the block's number of the phrase of ``size - 1`` words that starts at each word,
+    the phrases counted last are listed as ``w1``, ... and as number (``lefts``) and
+    last word, and ``known`` has the places of the frequent ones. Number 0 is none.
     """
 
     def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
-        phrases, words = (blocks[c].chunk(0)[0].values.to_numpy().astype(np.int64) for c in ("phrases", "words"))
+        column = lambda c: blocks[c].chunk(0)[0].values.to_numpy().astype(np.int64)
+        words, at, n = column("words"), known["at"].to_numpy(), known["n"].to_numpy()
         if size == 1:
             ids = np.zeros(max(words.max(initial=0), 0) + 2, np.int64)
-            ids[known["right"].to_numpy()] = known["id"].to_numpy()
+            ids[at] = n
             found = words = ids[words]  # code -1, between pieces, reads the last number: none
         else:
-            phrases = words if size == 2 else phrases
-            found = _look_up(phrases[: max(0, len(words) - size + 1)] << ID_BITS | words[size - 1 :], known)
+            before = [column(c) for c in _parts(size)]
+            at = at[np.argsort(-n, kind="stable")]
+            found = _places(column("phrases")[:-1] << ID_BITS | words[size - 1 :], (column("lefts") << ID_BITS | before[-1])[at])
         left, right = found[:-1], words[size:]
         both = (left > 0) & (found[1:] > 0) & (right > 0)
-        counted = count_pairs(left[both], right[both])
-        none = words[:0]
-        lists = [pa.array(x.astype(np.int32)) for x in (none if last or size == 1 else found, none if last else words, *counted[:2])] + [pa.array(counted[2])]
-        return pa.table([blocks["block"], *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)], names=["block", "phrases", "words", "lefts", "rights", "times"])
+        lefts, rights, times = count_pairs(left[both], right[both])
+        parts = [lefts] if size == 1 else [c[at[lefts - 1]] for c in before]
+        kept = [words[:0]] * 3 if last else [found, words, lefts]
+        lists = [pa.array(x.astype(np.int32)) for x in (*kept, *parts, rights)] + [pa.array(times)]
+        names = ["block", "phrases", "words", "lefts", *_parts(size + 1), "times"]
+        return pa.table([blocks["block"], *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)], names=names)
 
     return run
 
 
-def _look_up(pairs: np.ndarray, known: pa.Table) -> np.ndarray:
-    left, right, ids = (known[c].to_numpy().astype(np.int64) for c in ("left", "right", "id"))
-    keys = left << ID_BITS | right
-    if not len(keys):
+def _places(pairs: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of each pair among the known ones, from 1; 0 for others."""
+    if not len(known):
         return np.zeros(len(pairs), np.int64)
-    order = np.argsort(keys)
-    at = np.minimum(np.searchsorted(keys, pairs, sorter=order), len(keys) - 1)
-    return np.where(keys[order][at] == pairs, ids[order][at], 0)
+    order = np.argsort(known)
+    known = known[order]
+    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+    return np.where(known[at] == pairs, order[at] + 1, 0)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -148,27 +163,26 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, lang: s
     First table: ``lang``, ``phrase`` (joined by spaces), ``size`` in words, ``n``. Second: ``lang``, ``n``.
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    blocks = stored(docs.mapInArrow(_read_blocks, "block long, lang string, codes array<int>, words array<string>, counts array<long>"), "phrases")
+    blocks = stored(docs.mapInArrow(_read_blocks, "block long, lang string, codes array<int>, words array<string>, counts array<long>"), "phrases", BLOCKS_PER_FILE)
     seen = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
     counts = stored(seen.groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("n")), "phrases")
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-    found = [_numbered(counts.where(F.col("n") >= least))]
-    own = blocks.select(F.col("block").alias("of_block"), "lang", F.posexplode("words").alias("right", "phrase"))
-    known = own.join(found[0], ["lang", "phrase"]).select("of_block", F.lit(0).alias("left"), "right", "id")
-    state = blocks.select("block", F.array().cast("array<int>").alias("phrases"), F.col("codes").alias("words"))
-    words = found[0].select(F.col("id").alias("right"), F.col("phrase").alias("word"))
+    words = _numbered(counts.where(F.col("n") >= least))
+    found = [words.withColumnRenamed("id", "w1")]
+    own = blocks.select(F.col("block").alias("of_block"), "lang", F.posexplode("words").alias("at", "phrase"))
+    known = own.join(words, ["lang", "phrase"]).select("of_block", "at", F.col("id").cast("long").alias("n"))
+    state = blocks.select("block", F.col("codes").alias("words"))
     for size in range(1, longest):
-        last = size == longest - 1
-        state = stored(state.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_step(size, last), STEP_SCHEMA), "phrases")
-        pairs = state.select(F.col("block").alias("of_block"), F.explode(F.arrays_zip("lefts", "rights", "times")).alias("p")).select("of_block", F.col("p.lefts").alias("left"), F.col("p.rights").alias("right"), "p.times")
-        if not last:  # the blocks that have a pair are asked for again: one shuffle gives both them and the sums
-            total = F.sum("times").over(W.partitionBy("left", "right"))
-            pairs = stored(pairs.withColumn("n", total).where(F.col("n") >= least).drop("n"), "phrases")
-        counts = pairs.groupBy("left", "right").agg(F.sum("times").alias("n")).where(F.col("n") >= least)
-        counts = counts.join(found[-1].select(F.col("id").alias("left"), "lang", "phrase"), "left").join(words, "right")
-        found.append(_numbered(counts.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n", "left", "right")))
-        known = pairs.join(found[-1], ["left", "right"]).select("of_block", "left", "right", "id")
-        state = state.select("block", "phrases", "words")
+        last, parts = size == longest - 1, _parts(size + 1)
+        state = stored(state.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_step(size, last), _step_schema(size)), "phrases", BLOCKS_PER_FILE)
+        pairs = state.select(F.col("block").alias("of_block"), F.posexplode(F.arrays_zip(*parts, "times")).alias("at", "p")).select("of_block", "at", "p.*")
+        if not last:  # the blocks that have a phrase are asked for again: one shuffle gives both them and the sums
+            pairs = stored(pairs.withColumn("n", F.sum("times").over(W.partitionBy(*parts))).where(F.col("n") >= least), "phrases")
+            known = pairs.select("of_block", "at", "n")
+        counts = pairs.groupBy(*parts).agg(F.sum("times").alias("n")).where(F.col("n") >= least)
+        counts = counts.join(found[-1].select(*parts[:-1], "lang", "phrase"), parts[:-1]).join(words.select(F.col("id").alias(parts[-1]), F.col("phrase").alias("word")), parts[-1])
+        found.append(stored(counts.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n", *parts), "phrases"))
+        state = state.drop("times")
     tables = [t.select("lang", "phrase", F.lit(k).alias("size"), "n") for k, t in enumerate(found, 1)]
     for t in tables[1:]:
         tables[0] = tables[0].unionByName(t)
@@ -179,7 +193,7 @@ def _numbered(counts: DataFrame) -> DataFrame:
     """Numbers from 1 by falling frequency; all groups share one sequence."""
     table = stored(numbered(counts, "phrases", F.desc("n"), "lang", "phrase").withColumn("id", F.col("id").cast("int")), "phrases")
     if table.count() >> ID_BITS:
-        raise ValueError(f"over {(1 << ID_BITS) - 1} frequent phrases: ask for a higher least count")
+        raise ValueError(f"over {(1 << ID_BITS) - 1} frequent words: ask for a higher least count")
     return table
 
 

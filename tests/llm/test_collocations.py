@@ -5,9 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.llm import collocations as C
+from cardwatch.llm.tables import stored
 
 
 def brute_force(docs, least, top, longest=3):
@@ -70,3 +73,25 @@ def test_tiles_count_every_pair():
 
 def test_no_rows(no_docs):
     assert found(no_docs) == []
+
+
+def test_text_held_by_a_task_is_bounded(monkeypatch):
+    monkeypatch.setattr(C, "BlockNumbers", lambda: lambda: 0)
+    text, given, done = "some words " * 20_000, 0, 0
+    batches = []
+
+    def docs():
+        nonlocal given
+        for i in range(150):
+            given += len(text)
+            batches.append(given - done)
+            yield pa.RecordBatch.from_arrays([pa.array([f"l{i % 50}"]), pa.array([text])], names=["lang", "text"])
+
+    for block in C._read_blocks(docs()):
+        done += sum(block["counts"][0].as_py()) * len("some words ") // 2
+    assert max(batches) < 20 << 20 and done == given
+
+
+def test_blocks_get_files_of_few_rows(spark):
+    table = stored(spark.range(20).coalesce(1), "blocks", 8)
+    assert sorted(r["count"] for r in table.groupBy(F.input_file_name()).count().collect()) == [4, 8, 8]
