@@ -1,6 +1,9 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+from cardwatch.operators import detect as D
+from cardwatch.operators import messages as M
 from cardwatch.plans import jobs
+from cardwatch.sources import tables as TB
 
 
 def _plan(df):
@@ -34,3 +37,9 @@ def test_replay_folds_without_an_extra_sort(spark, small_dir):
     at = next(i for i, line in enumerate(lines) if "MapInPandas" in line)
     window = next(i for i in range(at, len(lines)) if "Window " in lines[i] or "Window[" in lines[i])
     assert not any("Sort [" in line for line in lines[at:window])
+
+
+def test_replay_of_a_large_topic_parses_it_once(spark, small_dir):
+    tx = M.parsed_rows(TB.tx_messages(spark, small_dir))
+    plan = _plan(D.replay(tx, TB.card_history(spark, small_dir), most_rows=600))  # fewer than the topic has, more than a card has
+    assert "MapInPandas" in plan and "parseJson" not in plan
