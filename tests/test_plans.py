@@ -43,3 +43,9 @@ def test_replay_of_a_large_topic_parses_it_once(spark, small_dir):
     tx = M.parsed_rows(TB.tx_messages(spark, small_dir))
     plan = _plan(D.replay(tx, TB.card_history(spark, small_dir), most_rows=600))  # fewer than the topic has, more than a card has
     assert "MapInPandas" in plan and "parseJson" not in plan
+
+
+def test_snapshot_spreads_a_card_over_its_windows_after_the_join(spark, small_dir):
+    lines = _plan(jobs.detect_snapshot(spark, small_dir)).splitlines()
+    spread = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(card_id" in line and "window_start" in line)
+    assert spread < next(i for i, line in enumerate(lines) if "Join" in line)
