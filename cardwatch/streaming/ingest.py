@@ -77,20 +77,21 @@ def typed_transactions(records: DataFrame) -> DataFrame:
     A bare ``NaN`` or ``Infinity`` is read as null, so such a message keeps
     its row with that field null.
     """
-    v = J.parse_lenient(F.col("value"))
-    df = records.select(*MESSAGE_KEY, v.alias("_v"))
-    vv = F.col("_v")
-    keep = J.is_object(vv) & J.is_present(J.kind(vv, "card_id")) & J.is_present(J.kind(vv, "user_id"))
+    v = F.col("_v")
+    k = {f: F.col(f"_k_{f}") for f in INGEST_SCHEMA.names}
+    numbers = ("amount", "card_limit", "transaction_time")
+    # In steps, so that each value is parsed once, and each field's type and number are found once.
+    df = records.select(*MESSAGE_KEY, J.parse_lenient(F.col("value")).alias("_v"))
+    df = df.select("*", *[J.kind(v, f).alias(f"_k_{f}") for f in k])
+    df = df.select("*", *[J.number_value(v, f, k[f]).alias(f"_n_{f}") for f in numbers])
+    keep = J.is_object(v) & J.is_present(k["card_id"]) & J.is_present(k["user_id"])
     rows = df.select(
         *MESSAGE_KEY,
         keep.alias("_keep"),
-        J.plain_text(vv, "card_id").alias("card_id"),
-        J.plain_text(vv, "user_id").alias("user_id"),
-        J.rounded_decimal(vv, "location_1", 10, 6).alias("location_1"),
-        J.rounded_decimal(vv, "location_2", 10, 6).alias("location_2"),
-        J.truncated_int(vv, "amount").alias("amount"),
-        J.truncated_int(vv, "card_limit").alias("card_limit"),
-        ms_to_timestamp(J.number_value(vv, "transaction_time")).alias("transaction_time"),
+        *[J.plain_text(v, f, k[f]).alias(f) for f in ("card_id", "user_id")],
+        *[J.rounded_decimal(v, f, 10, 6, k[f]).alias(f) for f in ("location_1", "location_2")],
+        *[J.truncated(F.col(f"_n_{f}")).alias(f) for f in ("amount", "card_limit")],
+        ms_to_timestamp(F.col("_n_transaction_time")).alias("transaction_time"),
     )
     # Declared like the source table's watermark; no stateful operator reads it.
     return rows.withWatermark("transaction_time", WATERMARK_DELAY) if records.isStreaming else rows

@@ -4,6 +4,7 @@ from cardwatch.operators import detect as D
 from cardwatch.operators import messages as M
 from cardwatch.plans import jobs
 from cardwatch.sources import tables as TB
+from cardwatch.streaming import ingest as IN
 
 
 def _plan(df):
@@ -49,3 +50,9 @@ def test_snapshot_spreads_a_card_over_its_windows_after_the_join(spark, small_di
     lines = _plan(jobs.detect_snapshot(spark, small_dir)).splitlines()
     spread = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(card_id" in line and "window_start" in line)
     assert spread < next(i for i, line in enumerate(lines) if "Join" in line)
+
+
+def test_ingest_finds_the_type_of_each_field_once(spark, small_dir):
+    rows = IN.typed_transactions(TB.tx_messages(spark, small_dir))
+    # once for each of the seven fields; the message's own type has a test of its own
+    assert _plan(rows).count("schemaOfVariant(variant_get(") == 7
