@@ -141,10 +141,12 @@ def _candidates(layout: Layout):
         chosen = np.ones(len(hashes), bool)
         for r in range(len(SKETCH_ROWS)):
             own = _cells(hashes, r, layout)
-            cells = np.unique(own)
+            order = np.argsort(own)
+            new = np.diff(own[order], prepend=np.uint64(1 << 63)) != 0
+            cells = own[order][new]
             repeated = [np.unpackbits(np.frombuffer(bits[r, s], np.uint8), count=b - a) for s, a, b in _by_shard(cells, layout.cell_bits, layout.shard_bits)]
             if repeated:
-                chosen &= np.concatenate(repeated).astype(bool)[np.searchsorted(cells, own)]
+                chosen[order] &= np.concatenate(repeated).astype(bool)[np.cumsum(new) - 1]
         first = _first_documents(hashes[chosen], check[chosen], ids[rows[chosen]])
         out = [(s, block, _pack(*(x[a:b] for x in first)), None) for s, a, b in _by_shard(first[0], 64, layout.shard_bits)]
         if len(hashes):
