@@ -75,8 +75,12 @@ class Aligner:
             return None
         text, links, i, j = [], [], 0, 0
         for i_end, j_end in groups_of([len(x) for x in a_bytes], [len(x) for x in b_bytes]):
-            text.append(",".join(map(str, a[i:i_end])) + "|" + ",".join(map(str, b[j:j_end])))
-            links.append(a[i_end - 1] << 32 | b[j_end - 1])
+            x, y = a[i_end - 1], b[j_end - 1]
+            if i_end - i == 1 == j_end - j:  # as most groups
+                text.append(f"{x}|{y}")
+            else:
+                text.append(",".join(map(str, a[i:i_end])) + "|" + ",".join(map(str, b[j:j_end])))
+            links.append(x << 32 | y)
             i, j = i_end, j_end
         return len(a), len(b), len(links), ";".join(text), struct.pack(f"={len(links)}q", *links)
 

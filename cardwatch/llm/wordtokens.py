@@ -57,20 +57,23 @@ class WordTokens(dict):
 
     def ids(self, text: str) -> bytes:
         """All ids of a text, packed."""
-        if self.at_special and self.at_special.search(text):
+        if self.at_special and any(s in text for s in self.special):
             return b"".join(self.special.get(part) or self._plain(part) for part in self.at_special.split(text) if part)
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
-        found = []
-        for segment in self._segments(text):
+        if len(text) <= SEGMENT_CHARS:
+            return self._segment(text)
+        return b"".join(map(self._segment, self._segments(text)))
+
+    def _segment(self, segment: str) -> bytes:
+        pattern = self.latin_words
+        if not segment.isascii():
             try:
                 segment.encode("latin-1")
-                words = self.latin_words.findall(segment)
             except UnicodeEncodeError:
-                words = self.words.findall(segment)
-            found.append(b"".join(map(self.__getitem__, words)))
-        return b"".join(found)
+                pattern = self.words
+        return b"".join(map(self.__getitem__, pattern.findall(segment)))
 
 
 @lru_cache(maxsize=1)
